@@ -22,4 +22,4 @@ def _load() -> dict[str, str]:
     return out
 
 
-ORACLE_SQL = _load()
+RESULT_SQL = _load()

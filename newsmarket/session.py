@@ -77,9 +77,11 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    On a cluster the package is normally installed on every node; when it is
-    not (for example a notebook run from a source checkout), a zip of the
-    package is written to the scratch folder and added with ``addPyFile``.
+    On a cluster the package must be installed on every node or passed with
+    ``--py-files``; a missing package is reported rather than shipped from the
+    driver's local disk.  In local mode (for example a notebook run from a
+    source checkout) a zip of the package is written to this run's scratch
+    folder and added with ``addPyFile``.
     """
     try:
         sc = spark.sparkContext
@@ -88,17 +90,24 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    _SHIPPED.add(app)
     try:
         probe = sc.parallelize([0], 1).map(lambda _: __import__("importlib").util.find_spec("newsmarket") is not None)
         if probe.collect()[0]:
+            _SHIPPED.add(app)
             return
     except Exception:
         pass
     import shutil
 
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "newsmarket is not importable on the executors; install it on every "
+            "node or pass it with --py-files"
+        )
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    local = tempfile.mkdtemp(prefix="newsmarket-pkg-")
+    local = scratch_path(spark, "package").removeprefix("file://")
+    os.makedirs(local)
     archive = shutil.make_archive(os.path.join(local, f"newsmarket_{app}"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="newsmarket")
     sc.addPyFile(archive)
+    _SHIPPED.add(app)

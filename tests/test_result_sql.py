@@ -8,11 +8,11 @@ import duckdb
 import pytest
 
 from newsmarket.plans import batch
-from newsmarket.plans.reference_sql import ORACLE_SQL
+from newsmarket.plans.result_sql import RESULT_SQL
 
 JOBS = {
     name: getattr(batch, name, None) or getattr(batch, f"{name}_job")
-    for name in ORACLE_SQL
+    for name in RESULT_SQL
 }
 
 
@@ -40,9 +40,9 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     got = sorted((tuple(_norm(v) for v in r) for r in JOBS[name](spark, root).collect()), key=_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in _duck(root).execute(ORACLE_SQL[name]).fetchall()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in _duck(root).execute(RESULT_SQL[name]).fetchall()), key=_key)
     assert got == want
