@@ -161,3 +161,24 @@ def index_daily_bars(index_bars: DataFrame) -> DataFrame:
     return index_bars.groupBy(F.col("quote_date").alias("date")).agg(
         F.max_by(F.struct(*fields), order).alias("bar")
     ).select("date", *[F.col(f"bar.{c}").alias(c) for c in fields])
+
+
+def price_bars(quotes: DataFrame, start: str | None = None, end: str | None = None,
+               date_col: str = "trade_date") -> DataFrame:
+    """Vendor quotes shaped as date, OHLC, adjusted close and integer volume.
+
+    ``start`` is inclusive and ``end`` exclusive, as quote vendors take a
+    range.  The date filter is a plain column predicate, so it reaches the
+    Parquet scan.
+    """
+    rows = quotes
+    if start:
+        rows = rows.where(F.col(date_col) >= F.lit(start).cast("date"))
+    if end:
+        rows = rows.where(F.col(date_col) < F.lit(end).cast("date"))
+    keep = [F.col("symbol")] if "symbol" in quotes.columns else []
+    return rows.select(
+        *keep, F.col(date_col).alias("date"),
+        *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close", "adj_close")],
+        F.col("volume").try_cast("bigint").alias("volume"),
+    )
