@@ -125,16 +125,19 @@ def sector_daily(scored: DataFrame, companies: DataFrame) -> DataFrame:
 
     A ticker listed under several sectors counts in each; repeated company
     rows with the same sector count once (the company side is made distinct
-    on ticker and sector before the join).
+    on ticker and sector before the join).  Titles are first reduced to one
+    sum and count per ticker and day, with map-side partial aggregation, so
+    a ticker holding a large share of the archive reaches the join as one
+    row per day rather than one per article.
     """
-    titles = scored.where(
+    per_ticker_day = scored.where(
         (F.col("text_column") == "article_title") & F.col("ticker").isNotNull()
-    ).select("ticker", "day", "score")
+    ).groupBy("ticker", "day").agg(F.sum("score").alias("_sum"), F.count("score").alias("_n"))
     sectors = companies.select(
         F.upper(F.trim("symbol")).alias("ticker"), F.lower(F.trim("gics_sector")).alias("sector")
     ).distinct()
-    return titles.join(sectors, "ticker").groupBy("sector", "day").agg(
-        F.avg("score").alias("score"), F.count("score").alias("n_articles")
+    return per_ticker_day.join(sectors, "ticker").groupBy("sector", "day").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("score"), F.sum("_n").alias("n_articles")
     ).where(F.col("n_articles") > 0)
 
 
