@@ -138,25 +138,30 @@ def filter_event_windows(df: DataFrame, windows: Sequence[tuple] = EVENT_WINDOWS
     return kept
 
 
-def topic_articles(ingested: DataFrame, phrases: Sequence[str] = TOPIC_PHRASES) -> DataFrame:
-    """Articles whose title, body or a summary contains a topic phrase, with the phrases matched.
-
-    Each text is lower-cased once and searched for each phrase; ``matched``
-    keeps the list's order and names each phrase once.
-    """
-    texts = ["title", "article", *SUMMARY_COLUMNS]
-    lowered = ingested.select("row_id", "day", "ticker", *[F.lower(c).alias(c) for c in texts])
+def topic_matches(phrases: Sequence[str] = TOPIC_PHRASES,
+                  texts: Sequence[str] = ("title", "article", *SUMMARY_COLUMNS)) -> Column:
+    """The phrases found, case-insensitively, in any of ``texts``; in list order, each once."""
+    lowered = {c: F.lower(F.col(c)) for c in texts}
     phrase_arr = F.array(*[F.lit(p.lower()) for p in phrases])
 
     def hit(p):
         found = None
         for c in texts:
-            h = F.coalesce(F.col(c).contains(p), F.lit(False))
+            h = F.coalesce(lowered[c].contains(p), F.lit(False))
             found = h if found is None else (found | h)
         return found
 
-    matched = F.filter(phrase_arr, hit)
-    return lowered.select("row_id", "day", "ticker", matched.alias("matched")).where(F.size("matched") > 0)
+    return F.filter(phrase_arr, hit)
+
+
+def topic_articles(ingested: DataFrame, phrases: Sequence[str] = TOPIC_PHRASES) -> DataFrame:
+    """Articles whose title, body or a summary contains a topic phrase, with the phrases matched.
+
+    Each text is searched for each phrase; ``matched`` keeps the list's order
+    and names each phrase once.
+    """
+    return ingested.select("row_id", "day", "ticker", topic_matches(phrases).alias("matched")).where(
+        F.size("matched") > 0)
 
 
 def ticker_counts(news: DataFrame) -> DataFrame:

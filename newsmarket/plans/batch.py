@@ -253,8 +253,7 @@ def eval_sequences_job(spark, root):
 
 
 def news_return_response(spark, root):
-    ing = ingested_news(spark, root)
-    return joins.news_return_response(current_bars(spark, root), ing, news.topic_articles(ing))
+    return joins.news_return_response(current_bars(spark, root), ingested_news(spark, root))
 
 
 def sentiment_price_correlation(spark, root):
