@@ -38,8 +38,12 @@ def row_ordinal(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), nam
     # One offset row per partition: a size bound known before the join.
     pos = ranked.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_offset") + F.col("_local"))
     if by:
-        first = pos.groupBy(*by).agg(F.min("_pos").alias("_first"))
-        pos = pos.join(first, list(by)).withColumn("_pos", F.col("_pos") - F.col("_first")).drop("_first")
+        # One row per group; the join is null-safe so a null group keeps its rows.
+        first = pos.groupBy(*by).agg(F.min("_pos").alias("_first")).select(
+            *[F.col(k).alias(f"_g_{k}") for k in by], "_first")
+        cond = [pos[k].eqNullSafe(first[f"_g_{k}"]) for k in by]
+        pos = pos.join(first, cond).withColumn("_pos", F.col("_pos") - F.col("_first")).drop(
+            "_first", *[f"_g_{k}" for k in by])
     return pos.withColumn(name, F.col("_pos").cast("long")).drop("_mid", "_part", "_local", "_offset", "_pos")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmarket.operators import evaluation, indicators, joins, news, prices, sentiment
+from newsmarket.operators import evaluation, indicators, joins, news, prices, sentiment, tables
 from newsmarket.operators.scaling import RAW_FEATURES, fit_statistics
 from newsmarket.operators.sequences import eval_sequences
 from newsmarket.session import read_table
@@ -198,6 +198,17 @@ def sector_daily_sentiment(spark, root):
     return sentiment.sector_daily(scored_news(spark, root), read_table(spark, root, "companies"))
 
 
+def event_window_article_order(spark, root, windows=news.EVENT_WINDOWS):
+    """Per ticker, each event-window article's zero-based place in time order.
+
+    Positions are counted after the window filter, in order of publication
+    time and then row id, so they are stable across runs and partitionings.
+    """
+    rows = news.filter_event_windows(ingested_news(spark, root), windows).select("row_id", "ticker", "published", "day")
+    ordered = tables.row_ordinal(rows, ["published", "row_id"], by=["ticker"])
+    return ordered.select("row_id", "ticker", "day", "original_index")
+
+
 def event_window_news(spark, root, windows=news.EVENT_WINDOWS, on_empty="empty"):
     rows = news.filter_event_windows(ingested_news(spark, root), windows, on_empty)
     return rows.select("row_id", "day", "ticker", "title")
@@ -209,6 +220,11 @@ def latest_price_bars(spark, root):
     return current_bars(spark, root)
 
 
+def vendor_bars_in_range(spark, root, start="2019-05-01", end="2019-10-01"):
+    """Vendor pulls in ``[start, end)`` shaped as dated OHLC bars with integer volume, repeats kept."""
+    return prices.price_bars(read_table(spark, root, "price_history"), start, end)
+
+
 def price_pull_audit(spark, root):
     return prices.price_pull_audit(read_table(spark, root, "price_history"))
 

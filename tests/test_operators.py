@@ -194,3 +194,10 @@ def test_sequence_counts_and_targets(spark):
     by_split = {s: [r for r in sp if r.split == s] for s in ("train", "test")}
     assert len(by_split["train"]) == 7 - 2 - 1 and len(by_split["test"]) == 0
     assert all(r.y == r.x[-1][0] + 2 for r in sp)
+
+
+def test_row_ordinal_numbers_a_null_group(spark):
+    df = spark.createDataFrame([(None, 3), ("a", 1), (None, 1), ("a", 2), (None, 2)], "g string, t int")
+    got = sorted(((r.g, r.t, r.original_index) for r in tables.row_ordinal(df, ["t"], by=["g"]).collect()),
+                 key=lambda r: (r[0] is None, r[0] or "", r[1]))
+    assert got == [("a", 1, 0), ("a", 2, 1), (None, 1, 0), (None, 2, 1), (None, 3, 2)]
