@@ -60,6 +60,7 @@ def parse_page_date(col: Column | str) -> Column:
 
 
 def strip_text_simple(c: Column) -> Column:
+    """Remove leading and trailing Unicode whitespace, tabs and newlines included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 

@@ -127,6 +127,7 @@ def price_pull_audit(prices: DataFrame) -> DataFrame:
 
 
 def series_window(key: str = "ticker", order: str = "day") -> Window:
+    """Rows of one series in time order."""
     return Window.partitionBy(key).orderBy(order)
 
 

@@ -17,18 +17,21 @@ from newsmarket.streaming import drops, links, replies
 
 
 def stream_score_drops(spark, root):
+    """Score article files as they land; per key the latest delivery's records, top label and confidence."""
     out = scratch_path(spark, "topic-drops")
     drops.start_drop_stream(stream_table(spark, root, "topic_drops", drops.DROP_SCHEMA), out)
     return drops.current_drop_results(spark, out)
 
 
 def stream_topic_daily_confidence(spark, root):
+    """Keep the topic track's daily confidence current as replies stream in; late replies update their day."""
     out = scratch_path(spark, "topic-confidence")
     replies.start_daily_confidence(stream_table(spark, root, "summary_replies", replies.REPLY_SCHEMA), out)
     return replies.current_daily_confidence(spark, out)
 
 
 def stream_link_ingest(spark, root):
+    """Ingest link files continuously as they land, appending parsed links and per-file counts."""
     out = scratch_path(spark, "link-ingest")
     links.start_link_stream(stream_table(spark, root, "link_files", links.LINK_FILE_SCHEMA), out)
     return links.current_links(spark, out)
