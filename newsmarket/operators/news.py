@@ -100,6 +100,17 @@ def _check_windows(windows: Sequence[tuple]) -> list[tuple[dt.date, dt.date]]:
     return out
 
 
+def clip_windows(windows: Sequence[tuple], start, end) -> list[tuple[dt.date, dt.date]]:
+    """The parts of ``windows`` inside ``[start, end]``; windows outside it are dropped."""
+    lo, hi = _check_windows([(start, end)])[0]
+    out = []
+    for s, e in _check_windows(windows):
+        s2, e2 = max(s, lo), min(e, hi)
+        if s2 <= e2:
+            out.append((s2, e2))
+    return out
+
+
 def in_windows(day: Column, windows: Sequence[tuple] = EVENT_WINDOWS) -> Column:
     """True when a date lies in any inclusive window (whole days)."""
     cond = None

@@ -48,7 +48,11 @@ def general_daily(spark: SparkSession, root: str, windows=news.EVENT_WINDOWS) ->
 
 def panel(spark: SparkSession, root: str, start="2019-05-01", end="2019-09-30", windows=news.EVENT_WINDOWS):
     """Each ticker's bars in a date range beside the day's market-wide sentiment (0 without news)."""
-    return joins.market_sentiment_panel(current_bars(spark, root), general_daily(spark, root, windows), start, end)
+    # Only days inside the panel's range can join, so only those days are scored.
+    clipped = news.clip_windows(windows, start, end)
+    daily = (general_daily(spark, root, clipped) if clipped
+             else general_daily(spark, root, windows).where(F.lit(False)))
+    return joins.market_sentiment_panel(current_bars(spark, root), daily, start, end)
 
 
 def link_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -201,3 +201,12 @@ def test_row_ordinal_numbers_a_null_group(spark):
     got = sorted(((r.g, r.t, r.original_index) for r in tables.row_ordinal(df, ["t"], by=["g"]).collect()),
                  key=lambda r: (r[0] is None, r[0] or "", r[1]))
     assert got == [("a", 1, 0), ("a", 2, 1), (None, 1, 0), (None, 2, 1), (None, 3, 2)]
+
+
+def test_clip_windows_keeps_only_parts_inside_the_range():
+    from newsmarket.operators import news
+
+    windows = [("2019-05-01", "2019-09-30"), ("2020-01-01", "2020-03-31")]
+    assert news.clip_windows(windows, "2019-06-15", "2020-01-10") == [(D(2019, 6, 15), D(2019, 9, 30)),
+                                                                      (D(2020, 1, 1), D(2020, 1, 10))]
+    assert news.clip_windows(windows, "2019-10-01", "2019-12-31") == []
