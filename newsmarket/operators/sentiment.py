@@ -78,11 +78,13 @@ def daily_sentiment(scored: DataFrame, by: Sequence[str] = ("day",)) -> DataFram
 def quality_profile(scored: DataFrame) -> DataFrame:
     """One-row profile: size, date span, tickers and the distribution of the net score.
 
-    Quartiles are exact (linear interpolation between order statistics);
-    Spark's ``percentile`` keeps one counter per distinct score, and the
-    scorer's scores take few distinct values.
+    Quartiles are exact (linear interpolation between order statistics) and
+    come from :func:`newsmarket.operators.tables.exact_quantiles`, which never
+    gathers the scores into one task.
     """
-    q = F.percentile(F.col("score"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    from newsmarket.operators.scaling import attach_global
+    from newsmarket.operators.tables import exact_quantiles
+
     prof = scored.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("day").alias("first_day"),
@@ -92,13 +94,15 @@ def quality_profile(scored: DataFrame) -> DataFrame:
         F.avg("score").alias("mean"),
         F.stddev_samp("score").alias("std"),
         F.min("score").alias("min"),
-        q.alias("q"),
         F.max("score").alias("max"),
     )
-    return prof.select(
+    quarts = exact_quantiles(scored, "score", (0.25, 0.5, 0.75)).agg(
+        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+          for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    return attach_global(prof, quarts).select(
         "n_rows", "first_day", "last_day", "n_tickers", "n_scores", "mean",
         F.when(F.col("n_scores") >= 2, F.col("std")).alias("std"),
-        "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+        "min", "q25", "q50", "q75", "max",
     )
 
 

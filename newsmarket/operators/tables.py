@@ -87,3 +87,44 @@ def join_coverage(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left rows without a right-side match."""
     return left.join(right.select(*on).distinct(), list(on), "left_anti")
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``col`` by linear interpolation at position ``q * (n - 1)``.
+
+    One row per probability ``q`` with the interpolated ``value`` (null when
+    the column has no values).  Nothing is gathered into one task: distinct
+    values are counted with partial aggregation, range-sorted, and turned
+    into global running counts with per-partition offsets; each target rank
+    (two per probability, a table of known size) then finds the one value
+    whose run of ranks covers it.
+    """
+    vals = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = vals.orderBy("_v").withColumn("_mid", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("_part", F.shiftright("_mid", 33))
+    running = ranked.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = ranked.groupBy("_part").agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_off"),
+                           F.sum("_size").over(Window.partitionBy()).alias("_n"))
+    # One offset row per partition: a size bound known before the join.
+    cum = running.join(F.broadcast(offsets), "_part").select(
+        "_v", (F.col("_cum") + F.col("_off") - F.col("_c")).alias("_from"),
+        (F.col("_cum") + F.col("_off")).alias("_to"))
+    total = offsets.agg(F.max("_n").alias("_n"))
+    targets = total.select(F.explode(F.array(*[
+        F.struct(F.lit(float(q)).alias("q"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("_pos")) for q in probs
+    ])).alias("t")).select("t.q", "t._pos")
+    ranks = targets.select(
+        "q", F.explode(F.array(
+            F.struct(F.floor("_pos").cast("long").alias("_rank"), (1 - (F.col("_pos") - F.floor("_pos"))).alias("_w")),
+            F.struct(F.ceil("_pos").cast("long").alias("_rank"), (F.col("_pos") - F.floor("_pos")).alias("_w")),
+        )).alias("r")).select("q", "r._rank", "r._w")
+    # Two ranks per probability: a broadcast side of known size for the range condition.
+    hits = cum.join(F.broadcast(ranks), (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
+    found = hits.groupBy("q").agg(
+        F.sum(F.col("_v") * F.col("_w")).alias("_mix"), F.max("_v").alias("_hi"), F.min("_v").alias("_lo"))
+    # A rank of weight zero still matched; when both ranks hit one value the mix is that value.
+    value = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_mix"))
+    grid = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
+    return df.sparkSession.range(1).select(grid).join(found.select("q", value.alias("value")), "q", "left")

@@ -210,3 +210,18 @@ def test_clip_windows_keeps_only_parts_inside_the_range():
     assert news.clip_windows(windows, "2019-06-15", "2020-01-10") == [(D(2019, 6, 15), D(2019, 9, 30)),
                                                                       (D(2020, 1, 1), D(2020, 1, 10))]
     assert news.clip_windows(windows, "2019-10-01", "2019-12-31") == []
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(size=700), np.full(300, 0.25), rng.integers(0, 5, 200).astype(float)])
+    pdf = pd.DataFrame({"x": values})
+    pdf.loc[::97, "x"] = np.nan
+    df = spark.createDataFrame(pdf).withColumn("x", F.when(~F.isnan("x"), F.col("x"))).repartition(9)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = {r.q: r.value for r in tables.exact_quantiles(df, "x", probs).collect()}
+    clean = pdf["x"].dropna().to_numpy()
+    for q in probs:
+        assert abs(got[q] - np.quantile(clean, q)) < 1e-12
+    empty = tables.exact_quantiles(df.where("x > 1e9"), "x", (0.5,)).collect()
+    assert [(r.q, r.value) for r in empty] == [(0.5, None)]
