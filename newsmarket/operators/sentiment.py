@@ -80,11 +80,15 @@ def quality_profile(scored: DataFrame) -> DataFrame:
 
     Quartiles are exact (linear interpolation between order statistics) and
     come from :func:`newsmarket.operators.tables.exact_quantiles`, which never
-    gathers the scores into one task.
+    gathers the scores into one task.  The scored rows are reduced to day,
+    ticker and score and staged once, so the texts are scored a single time
+    for both the profile and the quantile search.
     """
     from newsmarket.operators.scaling import attach_global
     from newsmarket.operators.tables import exact_quantiles
+    from newsmarket.session import stage
 
+    scored = stage(scored.select("day", "ticker", "score"), "score-profile")
     prof = scored.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("day").alias("first_day"),

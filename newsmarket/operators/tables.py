@@ -89,15 +89,33 @@ def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return left.join(right.select(*on).distinct(), list(on), "left_anti")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buffer_limit: int = 1_000_000) -> DataFrame:
     """Exact quantiles of ``col`` by linear interpolation at position ``q * (n - 1)``.
 
     One row per probability ``q`` with the interpolated ``value`` (null when
-    the column has no values).  Nothing is gathered into one task: distinct
-    values are counted with partial aggregation, range-sorted, and turned
-    into global running counts with per-partition offsets; each target rank
-    (two per probability, a table of known size) then finds the one value
-    whose run of ranks covers it.
+    the column has no values).  Spark's ``percentile`` merges one counter per
+    distinct value in a single task, so it is used only when an approximate
+    distinct count (checked first, with a safety margin) is under
+    ``buffer_limit``.  Beyond that nothing is gathered into one task:
+    :func:`distributed_quantiles` ranks the values across the cluster.
+    Callers pass an input that is cheap to read twice (a staged table).
+    """
+    distinct = df.agg(F.approx_count_distinct(col, 0.05)).first()[0] or 0
+    if distinct * 2 <= buffer_limit:
+        grid = F.array(*[F.lit(float(q)) for q in probs])
+        values = df.agg(F.percentile(F.col(col), grid).alias("_qs"))
+        return values.select(F.posexplode(grid).alias("_i", "q"), "_qs").select(
+            "q", F.get(F.col("_qs"), F.col("_i")).alias("value"))
+    return distributed_quantiles(df, col, probs)
+
+
+def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles without gathering values into one task.
+
+    Distinct values are counted with partial aggregation, range-sorted, and
+    turned into global running counts with per-partition offsets; each target
+    rank (two per probability, a table of known size) then finds the one
+    value whose run of ranks covers it.
     """
     vals = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     ranked = vals.orderBy("_v").withColumn("_mid", F.monotonically_increasing_id())

@@ -65,6 +65,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/newsmarket/{purpose}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared scratch root and read it back.
+
+    Used where one expensive input feeds several branches of a plan, so it
+    is computed once, and to cut the lineage there.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint under the shared folder."""
     scratch_root(df.sparkSession)
