@@ -11,6 +11,16 @@ from newsmarket.streaming import drops, links
 from newsmarket.sources.links import link_rows
 
 
+def _is_json(text):
+    import json
+
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
+
+
 def _land(pdf, folder, name):
     os.makedirs(folder, exist_ok=True)
     pdf.to_parquet(os.path.join(folder, name), index=False)
@@ -51,6 +61,10 @@ def test_link_stream_restart_adds_each_file_once(spark, sf001, tmp_path):
     got = _sorted_rows(links.current_links(spark, out), cols)
     want = _sorted_rows(link_rows(spark.read.parquet(os.path.join(sf001, "link_files.parquet"))), cols)
     assert got == want
+    # Each unreadable file is reported once, however often the stream restarts.
+    unreadable = [r.file_id for r in spark.read.parquet(f"{out}/unreadable").collect()]
+    broken = {f for f, b in zip(files["file_id"], files["body"]) if b.startswith("\ufeff") or not _is_json(b)}
+    assert broken <= set(unreadable) and len(unreadable) == len(set(unreadable))
 
 
 def test_replayed_micro_batch_overwrites_its_output(spark, sf001):
