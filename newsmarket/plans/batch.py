@@ -377,8 +377,7 @@ def scored_drops(spark, root):
 
 def drop_file_status(spark, root):
     """Per landed file key: deliveries, latest landing, status and record counts."""
-    deliveries = drop_src.latest_deliveries(read_table(spark, root, "topic_drops"))
-    return drop_src.drop_status(deliveries, drop_src.score_drop_records(deliveries))
+    return drop_src.drop_status(drop_src.latest_deliveries(read_table(spark, root, "topic_drops")))
 
 
 def drop_result_keys(spark, root):

@@ -57,17 +57,19 @@ def score_drop_records(deliveries: DataFrame, scorer: LexiconScorer | None = Non
                          label.alias("label"), conf.alias("confidence"))
 
 
-def drop_status(deliveries: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per key: deliveries, latest landing time, status, record count and scored count."""
+def drop_status(deliveries: DataFrame) -> DataFrame:
+    """Per key: deliveries, latest landing time, status, record count and scored count.
+
+    The scored count is the number of records with a present, non-empty
+    summary (exactly the records the scoring emits), read from the parsed
+    array in the same pass rather than by scoring and joining back.
+    """
     records, status = parse_records(F.col("body"))
-    base = deliveries.select(
+    with_summary = F.filter(records, lambda r: F.coalesce(F.length(_field(r, "summary")) > 0, F.lit(False)))
+    return deliveries.select(
         "file_key", "deliveries", F.col("landed_at").alias("last_landed_at"), status.alias("status"),
         F.coalesce(F.size(records), F.lit(0)).cast("int").alias("n_records"),
-    )
-    counts = scored.groupBy("file_key").agg(F.count(F.lit(1)).alias("n_scored"))
-    return base.join(counts, "file_key", "left").select(
-        "file_key", "deliveries", "last_landed_at", "status", "n_records",
-        F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
+        F.coalesce(F.size(with_summary), F.lit(0)).cast("long").alias("n_scored"),
     )
 
 
