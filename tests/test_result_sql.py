@@ -11,7 +11,7 @@ from newsmarket.plans import batch, streams
 from newsmarket.plans.result_sql import RESULT_SQL
 
 JOBS = {
-    name: getattr(batch, name, None) or getattr(streams, name, None) or getattr(batch, f"{name}_job")
+    name: getattr(batch, f"{name}_job", None) or getattr(batch, name, None) or getattr(streams, name)
     for name in RESULT_SQL
 }
 
