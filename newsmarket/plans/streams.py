@@ -8,7 +8,6 @@ scratch root.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmarket.session import read_table, scratch_path, stream_table
