@@ -171,3 +171,17 @@ def test_topic_samples_match_pandas(spark, data_dir, folder):
     for i, r in enumerate(got.itertuples(index=False)):
         np.testing.assert_allclose(np.asarray(r.x), z[i], atol=1e-9)
         assert abs(r.y - z[i + 1, 3]) < 1e-9
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_day_archive_round_trips_the_extracted_articles(spark, data_dir, folder):
+    from newsmarket.sources import pages as page_src
+
+    root = _root(data_dir, folder)
+    articles = page_src.extract_page_articles(spark.read.parquet(os.path.join(root, "web_pages.parquet"))).toPandas()
+    want = sorted(
+        (r.page_id, r.published.strftime("%Y%m%d") if r.published is not None else "unknown_date",
+         r.source, r.title, r.summary, r.link, r.content)
+        for r in articles.itertuples(index=False))
+    got = sorted(tuple(r) for r in streams.archive_articles_by_day(spark, root).collect())
+    assert got == want
