@@ -51,7 +51,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     found = None
     for short, long in zip(levels, levels[1:]):
         seen = texts.mapInArrow(_anchors(short, long, levels, found), "doc_id long, hash long")
-        repeated = (seen.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        # half of a hash is enough to skip nearly all windows that only one document has
+        repeated = (seen.groupBy(F.col("hash").bitwiseAND(0xFFFFFFFF).alias("hash")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .where("first < last"))
         found = key_bitmap(repeated, "hash")
         if not found.any():

@@ -42,10 +42,10 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     with a null ``doc_id`` take part, and a group of only such rows has a null
     ``component_id``.
     """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     counts = _shingle_counts(texts, shingle)
     sets = stage(texts.mapInArrow(_describe(counts, shingle, percent),
-                                  "doc_id long, text_id long, set_id long, n long, rare array<long>, bits array<long>"),
+                                  "doc_id long, row_id long, set_id long, n long, rare array<long>, bits array<long>"),
                  "shingle-sets")
     lists = _short_lists(sets)
     near = _links(_first_partners(lists, percent), lists, texts, shingle, percent)
@@ -118,7 +118,7 @@ def _describe(counts: np.ndarray, shingle: int, percent: int):
                                   minlength=64 * PRINT_LONGS) & 1
                 prints.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "text_id": batch["text_id"],
+                "doc_id": batch["doc_id"], "row_id": batch["row_id"],
                 "set_id": pa.array(names, pa.int64()), "n": pa.array(sizes, pa.int64()),
                 "rare": _lists(rare), "bits": _lists(prints)})
 
@@ -137,8 +137,9 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _short_lists(sets: DataFrame) -> DataFrame:
     """One row per distinct set, with those of its rarest shingles that another set lists too."""
-    shared = (sets.select("set_id", F.explode("rare").alias("shingle")).groupBy("shingle")
-              .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high"))
+    # half of a hash is enough to skip nearly all shingles that only one document has
+    short = F.transform("rare", lambda x: x.bitwiseAND(0xFFFFFFFF))
+    shared = sets.select(F.explode(short).alias("shingle")).groupBy("shingle").count().where("count > 1")
     found = key_bitmap(shared, "shingle")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +151,9 @@ def _short_lists(sets: DataFrame) -> DataFrame:
                 yield out.filter(pa.array([len(x) > 0 for x in rare]))
 
     bits = [F.col("bits")[i].alias(f"bits{i}") for i in range(PRINT_LONGS)]
-    return stage(sets.select("set_id", "text_id", "n", "rare", "bits")
-                 .mapInArrow(keep, "set_id long, text_id long, n long, rare array<long>, bits array<long>")
-                 .dropDuplicates(["set_id"]).select("set_id", "text_id", "n", "rare", *bits), "short-lists")
+    return stage(sets.select("set_id", "row_id", "n", "rare", "bits")
+                 .mapInArrow(keep, "set_id long, row_id long, n long, rare array<long>, bits array<long>")
+                 .dropDuplicates(["set_id"]).select("set_id", "row_id", "n", "rare", *bits), "short-lists")
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -185,7 +186,7 @@ def _partners_apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFr
     light = rows.select("component", F.explode("rare").alias("shingle"))
     still = (light.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    rows = rows.withColumn("shingle", F.explode("rare")).drop("rare", "text_id").join(still, "shingle", "left_semi")
+    rows = rows.withColumn("shingle", F.explode("rare")).drop("rare", "row_id").join(still, "shingle", "left_semi")
     x, y = rows.alias("x"), rows.alias("y")
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
                    & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
@@ -196,30 +197,27 @@ def _links(pairs: DataFrame, lists: DataFrame, texts: DataFrame, shingle: int, p
     """The pairs whose whole sets share enough, as ``a`` and ``b``."""
     pairs = stage(pairs, "pairs")
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    found = key_bitmap(lists.join(ends, "set_id", "left_semi"), "text_id")
+    found = key_bitmap(lists.join(ends, "set_id", "left_semi"), "row_id")
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, given = WordHashes(), set()
         for batch in batches:
-            wanted = batch.filter(pa.array(in_bitmap(found, batch["text_id"].to_numpy().view(np.uint64))))
-            sets = [shingle_set(known.of(words_of(t, lower=True)), shingle) for t in wanted["text"].to_pylist()]
-            yield pa.record_batch({"text_id": wanted["text_id"], "set_id": pa.array(map(_set_name, sets), pa.int64()),
-                                   "shingles": pa.array([x.tobytes() for x in sets], pa.binary())})
+            rows = batch.filter(pa.array(in_bitmap(found, batch["row_id"].to_numpy().view(np.uint64))))
+            names = [_set_name(shingle_set(known.of(words_of(t, lower=True)), shingle)) for t in rows["text"].to_pylist()]
+            first = [not (name in given or given.add(name)) for name in names]
+            yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": rows["text"]}).filter(pa.array(first, pa.bool_()))
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
             linked = []
-            for one, other in zip(batch["shingles"], batch["others"]):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                small, large = sorted((one, other), key=len)
+            for texts_of_pair in zip(batch["text"].to_pylist(), batch["other"].to_pylist()):
+                small, large = sorted((shingle_set(known.of(words_of(t, lower=True)), shingle) for t in texts_of_pair), key=len)
                 spot = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[spot] == small).sum())
-                linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
+                linked.append(100 * shared >= percent * (len(small) + len(large) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sets = texts.select("text_id", "text").mapInArrow(whole, "text_id long, set_id long, shingles binary")
-    sets = stage(sets.join(lists.select("text_id", "set_id"), ["text_id", "set_id"], "left_semi")
-                 .join(ends, "set_id", "left_semi").dropDuplicates(["set_id"]).drop("text_id"), "whole-sets")
-    met = (pairs.join(sets.withColumnRenamed("set_id", "a"), "a")
-           .join(sets.toDF("b", "others"), "b").select("a", "b", "shingles", "others"))
-    return stage(met.mapInArrow(enough, "a long, b long"), "links")
+    whole = stage(texts.mapInArrow(wanted, "set_id long, text string"), "whole-texts")
+    met = pairs.join(whole.toDF("a", "text"), "a").join(whole.toDF("b", "other"), "b").select("a", "b", "text", "other")
+    return stage(met.mapInArrow(enough, "a long, b long").distinct(), "links")
