@@ -14,8 +14,8 @@ from newsmarket.llm.components import connected_components
 from newsmarket.llm.words import WordHashes, shingle_set, words_of
 from newsmarket.session import stage
 
-COUNTER_BITS = 20  # shingle counters: 2**20 of them, whatever the data holds
-PRINT_LONGS = 8    # 512 bits that bound two sets' overlap from above
+COUNTER_BITS = 22  # shingle counters: 2**22 of them, whatever the data holds
+PRINT_LONGS = 16   # 1024 bits that bound two sets' overlap from above
 PIVOTS = 8         # lists of one set agree on up to this many partners in the first search
 _SLICES = 64
 
