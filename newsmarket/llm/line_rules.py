@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+NOISE = SYMBOLS + "!"
+BARS = "|»›•"
+ENDS = ".!?…。！？"
 BOILERPLATE = ("all rights reserved", "cookie policy", "use of cookies", "uses cookies", "enable javascript",
                "privacy policy", "terms of service", "terms of use", "lorem ipsum", "click here", "subscribe to our")
 
@@ -29,37 +32,49 @@ def without_space(text: Column) -> Column:
 def repeated_window_words(parts: Column, size: int = 3) -> Column:
     """Number of words inside windows of ``size`` words that occur at least twice.
 
-    Windows are sorted by a number that has their hash above and their place
-    below; the few whose neighbours agree are then compared word by word.
+    Windows are sorted by a number that has part of their hash above and their
+    place below; of the few that lie close, the whole hashes are compared.
     """
     def has_twin(items: Column, same_as) -> Column:
         def twin(x: Column, i: Column) -> Column:
-            return F.coalesce(same_as(F.get(items, i - 1), x), F.lit(False)) | F.coalesce(same_as(F.get(items, i + 1), x), F.lit(False))
+            return F.coalesce(same_as(F.get(items, i - 1), x) | same_as(F.get(items, i + 1), x),
+                              same_as(F.get(items, i - 1), x), same_as(F.get(items, i + 1), x), F.lit(False))
 
         return F.filter(items, twin)
 
-    def count(all_words: Column) -> Column:
-        places = F.size(all_words).cast("long")
-        room = (F.lit(float(1 << 62)) / F.greatest(places, F.lit(1))).cast("long")
-
-        def place(key: Column) -> Column:
-            return F.pmod(key, places).cast("int")
-
-        starts = F.when(places >= size, F.sequence(F.lit(0), F.greatest(places - size, F.lit(0)).cast("int"))).otherwise(
-            F.array().cast("array<int>"))
-        keys = F.transform(starts, lambda i: F.pmod(F.xxhash64(*(F.get(all_words, i + j) for j in range(size))), room) * places + i)
-        near = _let(F.sort_array(keys), lambda k: has_twin(k, lambda a, b: a - F.pmod(a, places) == b - F.pmod(b, places)))
-        windows = F.sort_array(F.transform(near, lambda k: F.struct(
-            F.slice(all_words, place(k) + 1, size).alias("words"), place(k).alias("at"))))
-        equal = _let(windows, lambda w: has_twin(w, lambda a, b: a.words == b.words))
-        found = F.sort_array(F.transform(equal, lambda w: w.at))
-        return F.aggregate(
-            found, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-size).alias("at")),
+    def places(hashes: Column) -> Column:
+        """Starts of the windows whose hash occurs twice, in order."""
+        count = F.size(hashes).cast("long")
+        room = (F.lit(float(1 << 62)) / count).cast("long")
+        keys = _let(room, lambda r: F.transform(hashes, lambda h, i: F.pmod(h, r) * count + i))
+        near = _let(F.sort_array(keys), lambda k: has_twin(k, lambda x, y: F.abs(x - y) < count))
+        exact = F.sort_array(F.transform(near, lambda k: F.struct(
+            F.get(hashes, F.pmod(k, count).cast("int")).alias("hash"), F.pmod(k, count).cast("int").alias("at"))))
+        equal = _let(exact, lambda w: has_twin(w, lambda x, y: x.hash == y.hash))
+        return F.sort_array(F.transform(equal, lambda w: w.at))
+
+    def covered(hashes: Column) -> Column:
+        total = F.aggregate(
+            places(hashes), F.struct(F.lit(0).cast("long").alias("n"), F.lit(-size).alias("at")),
             lambda a, at: F.struct((a.n + F.least(F.lit(size), at - a.at)).alias("n"), at.alias("at"))).n
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(total)
+
+    def count(all_words: Column) -> Column:
+        hashes = F.transform(F.sequence(F.lit(0), F.size(all_words) - size),
+                             lambda i: F.xxhash64(*(F.get(all_words, i + j) for j in range(size))))
+        return F.when(F.size(all_words) <= size, F.lit(0).cast("long")).otherwise(_let(hashes, covered))
 
     return _let(parts, count)
 
 
+def _counted(text: Column, characters: str) -> Column:
+    return F.length(text) - F.length(F.translate(text, characters, ""))
+
+
+def _has_phrase(text: Column) -> Column:
+    return text.rlike("(?i)" + "|".join(BOILERPLATE))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, noise, boilerplate or unfinished text.
 
@@ -69,15 +84,18 @@ def line_fails(line: Column) -> Column:
     line of over ten words without any punctuation that ends a sentence.  A
     blank line never fails.
     """
-    n_words = F.size(words(line))
-    bars = F.length(line) - F.length(F.translate(line, "|»›•", ""))
-    noise = F.length(line) - F.length(F.translate(line, SYMBOLS + "!", ""))
-    lower = F.lower(line)
-    phrases = F.lit(False)
-    for phrase in BOILERPLATE:
-        phrases = phrases | lower.contains(phrase)
-    ends = F.length(line) - F.length(F.translate(line, ".!?…。！？", ""))
-    return (n_words > 0) & (((bars >= 2) & (bars * 5 >= n_words)) | ((noise >= 4) & (noise * 2 >= n_words)) | phrases | ((n_words > 10) & (ends == 0)))
+    def fails(n_words: Column) -> Column:
+        bars, noise = _counted(line, BARS), _counted(line, NOISE)
+        return (n_words > 0) & (((bars >= 2) & (bars * 5 >= n_words)) | ((noise >= 4) & (noise * 2 >= n_words))
+                                | ((n_words > 10) & ~line.rlike(f"[{ENDS}]")) | _has_phrase(line))
+
+    return _let(F.size(words(line)), fails)
+
+
+def _may_have_failing_line(text: Column) -> Column:
+    """False only if no line of the text can fail, which is quick to see for most texts."""
+    return ((_counted(text, BARS) >= 2) | (_counted(text, NOISE) >= 4) | text.rlike(f"(?m)^[^{ENDS}\n]+$")
+            | _has_phrase(text))
 
 
 def apply_line_rules(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
@@ -94,13 +112,14 @@ def apply_line_rules(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
     kept = [c for c in documents.columns if c not in made]
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: without_space(line) != "")
-    good = F.filter(F.split(text, "\n", -1), lambda line: ~line_fails(line))
+    good = F.array_join(F.filter(F.split(text, "\n", -1), lambda line: ~line_fails(line)), "\n")
+    clean = F.when(_may_have_failing_line(text), good).otherwise(text)
     counted = documents.select(
         *kept, F.length(without_space(text)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _let(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).alias("repeated"))).alias("_words"),
-        F.array_join(good, "\n").alias("clean_text"))
+        clean.alias("clean_text"))
     return (counted.withColumn("n_words", F.col("_words.n")).withColumn("n_repeat_words", F.col("_words.repeated"))
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
             .withColumn("lost", 1 - F.length(without_space(F.col("clean_text"))) / F.greatest("word_chars", F.lit(1)))
