@@ -58,13 +58,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         if not found.any():
             break
     if found is not None and not found.any():
-        cuts = texts.select("doc_id").limit(0).withColumn("spots", F.array().cast("array<long>"))
+        cuts = texts.select("doc_id").limit(0).withColumn("_spots", F.array().cast("array<long>"))
     else:
         cuts = _cuts(texts, levels, found)
     names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     rows = documents.select(*names).join(cuts, "doc_id", "left")
     schema = rows.select(*names).schema.add("n_words", "long").add("n_removed", "long")
-    return rows.select(*names, "spots").mapInArrow(_cut_words(window, pa_names=schema.names), schema)
+    return rows.select(*names, "_spots").mapInArrow(_cut_words(window, pa_names=schema.names), schema)
 
 
 def _cuts(texts: DataFrame, levels: list[int], found: np.ndarray | None) -> DataFrame:
@@ -75,10 +75,11 @@ def _cuts(texts: DataFrame, levels: list[int], found: np.ndarray | None) -> Data
     no hash and are spread by their place.
     """
     starts = texts.mapInArrow(_candidates(levels, found), "doc_id long, spot long, hash long")
-    key = F.coalesce("hash", F.xxhash64("doc_id", "spot"))
-    first = F.min("doc_id").over(Window.partitionBy(key))
-    return (starts.withColumn("first", first).where("hash is null or first < doc_id")
-            .groupBy("doc_id").agg(F.collect_list("spot").alias("spots")))
+    starts = starts.select("doc_id", "spot", F.coalesce("hash", F.xxhash64("doc_id", "spot")).alias("key"),
+                           F.isnull("hash").alias("settled"))
+    first = F.min("doc_id").over(Window.partitionBy("key"))
+    return (starts.withColumn("first", first).where("settled or first < doc_id")
+            .groupBy("doc_id").agg(F.collect_list("spot").alias("_spots")))
 
 
 def _smallest_inside(short: np.ndarray, span: int) -> np.ndarray:
@@ -144,11 +145,10 @@ def _candidates(levels: list[int], found: np.ndarray | None):
                 continue
             ids, spots, values = np.concatenate(ids).astype(np.int64), np.concatenate(spots), np.concatenate(values)
             order = np.lexsort((ids, values))
-            ids, spots, values = ids[order], spots[order], values[order]
-            head = np.r_[True, values[1:] != values[:-1]]
-            least = ids[np.flatnonzero(head)][np.cumsum(head) - 1]
-            yield pa.record_batch({"doc_id": ids, "spot": spots,
-                                   "hash": pa.array(values.view(np.int64), mask=ids > least)})
+            head = np.r_[True, np.diff(values[order]) != 0]
+            settled = np.empty(len(ids), bool)
+            settled[order] = ids[order] > ids[order][np.flatnonzero(head)][np.cumsum(head) - 1]
+            yield pa.record_batch({"doc_id": ids, "spot": spots, "hash": pa.array(values.view(np.int64), mask=settled)})
 
     return run
 
@@ -162,7 +162,7 @@ def _cut_words(window: int, pa_names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, spots in zip(batch["text"].to_pylist(), batch["spots"]):
+            for text, spots in zip(batch["text"].to_pylist(), batch["_spots"]):
                 words = len(words_of(text))
                 cut = None
                 if spots.is_valid and text is not None:
@@ -173,7 +173,7 @@ def _cut_words(window: int, pa_names: list[str]):
                 texts.append(text if cut is None or not cut.any() else _without(text, cut))
                 counts.append(words)
                 removed.append(0 if cut is None else int(cut.sum()))
-            columns = {name: batch[name] for name in batch.schema.names if name != "spots"}
+            columns = {name: batch[name] for name in batch.schema.names if name != "_spots"}
             columns |= {"text": pa.array(texts, batch["text"].type), "n_words": pa.array(counts, pa.int64()),
                         "n_removed": pa.array(removed, pa.int64())}
             yield pa.record_batch([columns[name] for name in pa_names], names=pa_names)
