@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsmarket.session import stage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,14 +26,14 @@ def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 def row_ordinal(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "original_index") -> DataFrame:
     """Zero-based position of each row in ``order`` (within each ``by`` group).
 
-    The rows are range-partitioned by the order, each row's index inside its
-    partition comes from ``monotonically_increasing_id`` and a table of
+    The rows are sorted once and written to the scratch folder with their
+    index, as a second sort could divide them differently.  The index comes from ``monotonically_increasing_id`` and a table of
     per-partition offsets (one row per partition) turns it into a global
     position.  Nothing is gathered into one task however large a group is;
     within a group the position is the global one minus the group's first.
     """
     keys = list(by) + list(order)
-    ranked = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    ranked = stage(df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id()), "sorted-rows")
     ranked = ranked.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(_LOW_BITS))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
@@ -89,28 +91,10 @@ def unmatched_rows(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return left.join(right.select(*on).distinct(), list(on), "left_anti")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buffer_limit: int = 1_000_000) -> DataFrame:
-    """Exact quantiles of ``col`` by linear interpolation at position ``q * (n - 1)``.
-
-    One row per probability ``q`` with the interpolated ``value`` (null when
-    the column has no values).  Spark's ``percentile`` merges one counter per
-    distinct value in a single task, so it is used only when an approximate
-    distinct count (checked first, with a safety margin) is under
-    ``buffer_limit``.  Beyond that nothing is gathered into one task:
-    :func:`distributed_quantiles` ranks the values across the cluster.
-    Callers pass an input that is cheap to read twice (a staged table).
-    """
-    distinct = df.agg(F.approx_count_distinct(col, 0.05)).first()[0] or 0
-    if distinct * 2 <= buffer_limit:
-        grid = F.array(*[F.lit(float(q)) for q in probs])
-        values = df.agg(F.percentile(F.col(col), grid).alias("_qs"))
-        return values.select(F.posexplode(grid).alias("_i", "q"), "_qs").select(
-            "q", F.get(F.col("_qs"), F.col("_i")).alias("value"))
-    return distributed_quantiles(df, col, probs)
-
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``col``, linear between ranks, without gathering values into one task.
 
-def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles without gathering values into one task.
+    One row per probability ``q`` with its ``value``, null when the column has no values.
 
     Distinct values are counted with partial aggregation, range-sorted, and
     turned into global running counts with per-partition offsets; each target
@@ -118,7 +102,7 @@ def distributed_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> Da
     value whose run of ranks covers it.
     """
     vals = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = vals.orderBy("_v").withColumn("_mid", F.monotonically_increasing_id())
+    ranked = stage(vals.orderBy("_v").withColumn("_mid", F.monotonically_increasing_id()), "sorted-values")
     ranked = ranked.withColumn("_part", F.shiftright("_mid", 33))
     running = ranked.withColumn("_cum", F.sum("_c").over(
         Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)))

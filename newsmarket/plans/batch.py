@@ -102,6 +102,11 @@ def error_histogram(spark, root):
     return evaluation.error_histogram(read_table(spark, root, "forecast_runs"))
 
 
+def error_size_distribution(spark, root):
+    """How large each run's errors are: histogram and density of absolute and of percentage errors."""
+    return evaluation.error_size_distribution(read_table(spark, root, "forecast_runs"))
+
+
 def error_density(spark, root):
     """Gaussian kernel density of residuals per run on a fixed grid."""
     return evaluation.error_density(read_table(spark, root, "forecast_runs"))

@@ -58,11 +58,11 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name under the scratch root for one run."""
-    root = scratch_root(spark)
-    if "://" not in root and root.startswith("/"):
-        root = "file://" + root
-    return f"{root.rstrip('/')}/newsmarket/{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder name under the scratch root for one run.
+
+    A path without a scheme lies in the cluster's default file system.
+    """
+    return f"{scratch_root(spark).rstrip('/')}/newsmarket/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -116,7 +116,7 @@ def ship_package(spark: SparkSession) -> None:
             "node or pass it with --py-files"
         )
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    local = scratch_path(spark, "package").removeprefix("file://")
+    local = scratch_path(spark, "package").removeprefix("file:").replace("//", "/")
     os.makedirs(local)
     archive = shutil.make_archive(os.path.join(local, f"newsmarket_{app}"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="newsmarket")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmarket.functions.json_text import parse_json_text
 from newsmarket.functions.scoring import LexiconScorer, top_label, with_scores
 from newsmarket.functions.urls import result_key
 
@@ -27,7 +28,7 @@ def latest_deliveries(drops: DataFrame) -> DataFrame:
 
 def parse_records(body: Column) -> tuple[Column, Column]:
     """The records of a body as ``array<variant>`` (null on error) and ``ok``/``error``."""
-    doc = F.when(~body.startswith("\ufeff"), F.try_parse_json(body))
+    doc = parse_json_text(body)
     arr = F.when(F.schema_of_variant(doc).startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>"))
     all_objects = F.forall(arr, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
     records = F.when(all_objects, arr)

@@ -8,6 +8,7 @@ name of the file every row came from, taken from the ``_metadata`` column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,19 @@ def read_csv_table(spark: SparkSession, path: str | Sequence[str], schema=None)
 def scan_directory(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     """Every ``.csv`` file directly in ``folder`` (any case), with its file name.
 
-    Files of one folder are expected to share a header layout; a folder that
-    mixes layouts is read once per layout by the caller.
+    Files may differ in their columns and the order of them: those with the
+    same header line are read together and then joined by column name.
     """
-    df = (_csv_reader(spark, schema).option("pathGlobFilter", "*.[cC][sS][vV]")
-          .option("recursiveFileLookup", False).csv(folder))
-    return _strip_bom(df).withColumn("file_name", F.col("_metadata.file_name"))
+    lines = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]").text(folder)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    headers = lines.select(F.col("_metadata.file_path").alias("path"), "value", place.alias("place")).groupBy("path").agg(
+        F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy(F.regexp_replace("header", "^\ufeff|\\r$", "").alias("header")).agg(F.collect_list("path").alias("paths"))
+    parts = [_strip_bom(_csv_reader(spark, schema).csv(row["paths"])).withColumn("file_name", F.col("_metadata.file_name"))
+             for row in layouts.orderBy("header").collect()]
+    if not parts:
+        raise FileNotFoundError(f"no CSV files in {folder}")
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
 
 
 def read_json_records(spark: SparkSession, paths: str | Sequence[str], schema=None) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmarket.functions.json_text import parse_json_text
 from newsmarket.functions.urls import parse_article_url, url_host
 
 _FALLBACK_KEYS = ("urls", "links", "items", "data")
@@ -28,7 +29,7 @@ def _is_http_string(item: Column) -> Column:
 
 def chosen_list(body: Column) -> tuple[Column, Column]:
     """The link list of a file as ``array<variant>`` and the file's read status."""
-    doc = F.when(~body.startswith("\ufeff"), F.try_parse_json(body))
+    doc = parse_json_text(body)
     kind = F.schema_of_variant(doc)
     is_object = kind.startswith("OBJECT")
     articles = F.try_variant_get(doc, "$.articles", "array<variant>")
@@ -36,7 +37,7 @@ def chosen_list(body: Column) -> tuple[Column, Column]:
     keyed = F.coalesce(*[F.try_variant_get(doc, f"$.{k}", "array<variant>") for k in _FALLBACK_KEYS])
     # Top-level values in document order (a VARIANT object sorts its keys,
     # a JSON map keeps them as written).
-    entries = F.map_values(F.from_json(body, "map<string,variant>"))
+    entries = F.map_values(F.from_json(F.when(doc.isNotNull(), body), "map<string,variant>"))
     loose = F.flatten(
         F.transform(
             entries,

@@ -227,14 +227,13 @@ def test_exact_quantiles_match_numpy(spark):
     assert [(r.q, r.value) for r in empty] == [(0.5, None)]
 
 
-def test_both_quantile_paths_agree(spark):
+def test_exact_quantiles_agree_with_percentile(spark):
     rng = np.random.default_rng(12)
     df = spark.createDataFrame(pd.DataFrame({"x": np.round(rng.normal(size=2000), 2)})).repartition(5)
     probs = (0.05, 0.25, 0.5, 0.75, 0.95)
     small = {r.q: r.value for r in tables.exact_quantiles(df, "x", probs).collect()}
-    spread = {r.q: r.value for r in tables.distributed_quantiles(df, "x", probs).collect()}
-    forced = {r.q: r.value for r in tables.exact_quantiles(df, "x", probs, buffer_limit=10).collect()}
+    spread = dict(zip(probs, df.select(F.percentile("x", F.array(*map(F.lit, probs)))).first()[0]))
     for q in probs:
-        assert abs(small[q] - spread[q]) < 1e-12 and abs(forced[q] - spread[q]) < 1e-12
+        assert abs(small[q] - spread[q]) < 1e-12
     empty = tables.exact_quantiles(df.where("x > 1e9"), "x", (0.5,)).collect()
     assert [(r.q, r.value) for r in empty] == [(0.5, None)]
