@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class WordIds(dict):
     space itself; the ids of a text are then those of its words in order.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
@@ -70,6 +71,12 @@ class WordIds(dict):
             return self.of(words)
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One memory of words per worker process, kept from task to task."""
+    return WordIds(path)
+
+
 class _Stretch:
     """Consecutive tokens that wait to be cut into windows."""
 
@@ -104,7 +111,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 4096,
     Memory holds one ``stretch`` of tokens and the longest document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(tokenizer_path)
+        known = word_ids(tokenizer_path)
         enders = [known.tokenizer.token_to_id(mark + tail) for mark in sentence_ends for tail in ("</w>", "")]
         enders = np.array([i for i in enders if i is not None], np.uint32)
         sequence = TaskContext.get().partitionId() << 33

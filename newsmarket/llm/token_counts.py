@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class WordTokens(dict):
         self.update(zip(words, fixed.tolist()))
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One memory of words per worker process, kept from task to task."""
+    return WordTokens(path)
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to each document.
 
@@ -107,7 +114,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 2048) -
     """
     @F.arrow_udf("long")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordTokens(tokenizer_path)
+        known = word_tokens(tokenizer_path)
         for texts in batches:
             counts = []
             for text in texts.to_pylist():
