@@ -63,11 +63,11 @@ def train(texts: DataFrame) -> np.ndarray:
     lower = spark.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(1.0 / (1 << _BITS)).alias("p"))
     for n in range(1, ORDER + 1):
         lower = _interpolate(counts[n], lower, n)
-    rows = lower.select("gram", F.log("p").alias("p")).toPandas()
+    entry = F.struct("gram", F.log("p").cast("float").alias("p"))
+    rows = (lower.groupBy(F.shiftright("gram", 2 * _BITS).alias("part")).agg(F.sort_array(F.collect_list(entry)).alias("row"))
+            .select("part", F.transform("row", lambda x: x.p).alias("p")).toPandas().sort_values("part"))
     counts[ORDER].unpersist()
-    table = np.empty(1 << _BITS * ORDER, np.float32)
-    table[rows["gram"]] = rows["p"]
-    return table
+    return np.concatenate(rows["p"].to_list()).astype(np.float32)
 
 
 def _interpolate(counts: DataFrame, lower: DataFrame, n: int) -> DataFrame:
