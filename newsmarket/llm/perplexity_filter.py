@@ -3,100 +3,157 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 4
-_BITS = 5  # 32 classes of UTF-8 bytes, so that the whole model has 32**4 entries at any corpus size
+from newsmarket.session import stage
 
+ORDER = 5  # bytes of UTF-8 in the longest grams
+FREQUENT = 1 << 21  # a gram is frequent if it is at least one in so many, so there can't be more of them
+_CHUNK = 1 << 21
 
-def _byte_classes() -> np.ndarray:
-    """Small letters one by one; capitals, digits, white space, punctuation, symbols, and other scripts by kind."""
-    classes = np.full(256, 31, np.int64)
-    classes[:128] = 30
-    for group, members in ((29, b".,;:'\"!?-()"), (28, b" \t\n\r\x0b\x0c"), (27, b"0123456789"),
-                           (26, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")):
-        classes[list(members)] = group
-    classes[ord("a") : ord("z") + 1] = np.arange(26)
-    return classes
 
-
-def _grams(text: str | None, classes: np.ndarray) -> np.ndarray:
-    """The number of each run of ORDER classes; the text starts after white space."""
-    data = classes[np.frombuffer((" " * (ORDER - 1) + (text or "")).encode("utf-8", "surrogatepass"), np.uint8)]
+def _grams(text: str | None) -> np.ndarray:
+    """The number of each run of ORDER bytes; the text starts after white space."""
+    data = np.frombuffer((" " * (ORDER - 1) + (text or "")).encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64)
     count = len(data) - ORDER + 1
     found = data[:count]
     for i in range(1, ORDER):
-        found = found << _BITS | data[i : i + count]
+        found = found << 8 | data[i : i + count]
     return found
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, with the sums of their rows of counts."""
+    grams, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    heads = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[heads], np.add.reduceat(counts[order], heads)
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``count`` over all texts, summed in each task before the shuffle."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = _byte_classes(), np.zeros(1 << _BITS * ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                np.add.at(total, _grams(text, classes), 1)
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"gram": used, "count": total[used]})
+    """``gram`` with its ``total`` over all texts and its ``count`` in those marked ``trusted``.
 
-    return texts.select("text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    Tasks sum before the shuffle, and pass on what they have whenever it fills
+    a few chunks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, size = [], {True: [], False: []}, 0
 
+        def settle() -> None:
+            for trusted, texts_grams in waiting.items():
+                if texts_grams:
+                    grams, counts = np.unique(np.concatenate(texts_grams), return_counts=True)
+                    held.append((grams, np.stack([counts, counts * trusted], axis=1)))
+                    texts_grams.clear()
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probabilities of all grams under interpolated Kneser-Ney smoothing with three discounts.
+        def rows() -> pa.RecordBatch:
+            grams, counts = _summed(held)
+            return pa.record_batch({"gram": grams, "total": counts[:, 0].copy(), "count": counts[:, 1].copy()})
 
-    The longest grams keep their counts; a shorter one counts the different
-    grams that it ends.  Each order's counts are joined with their contexts'
-    totals and with the next lower order's probabilities.  Without any text,
-    all classes are equally likely.
+        for batch in batches:
+            for text, trusted in zip(batch["text"], batch["trusted"].to_pylist()):
+                found = _grams(text.as_py())
+                if len(found):
+                    waiting[trusted].append(found)
+                    size += len(found)
+                if size >= _CHUNK:
+                    settle()
+                    size = 0
+                    if sum(len(x) for x, _ in held) > 2 * _CHUNK:
+                        held[:] = [_summed(held)]
+                        if len(held[0][0]) > _CHUNK:
+                            yield rows()
+                            held.clear()
+        settle()
+        if held:
+            yield rows()
+
+    return (texts.select("text", "trusted").mapInArrow(run, "gram long, total long, count long")
+            .groupBy("gram").agg(F.sum("total").alias("total"), F.sum("count").alias("count")))
+
+
+def gram_probabilities(counted: DataFrame) -> DataFrame:
+    """``gram``, ``total`` and ``p``, the log probability of the gram's last byte after the others.
+
+    This is interpolated Kneser-Ney smoothing with three discounts, trained on
+    ``count``.  The longest grams keep their counts; a shorter one counts the
+    different grams that it ends.  Each order's grams are joined with their
+    counts, their contexts' totals and the next lower order's probabilities.
+    Grams without a count get what the shorter ones say.
     """
-    counts = {ORDER: count_grams(texts).persist()}
+    every = {ORDER: counted.select("gram")}
+    counts = {ORDER: counted.where("count > 0").select("gram", "count")}
     for n in range(ORDER - 1, 0, -1):
-        ending = F.col("gram").bitwiseAND((1 << _BITS * n) - 1)
-        counts[n] = counts[n + 1].groupBy(ending.alias("gram")).agg(F.count("*").alias("count"))
-    spark = texts.sparkSession
-    lower = spark.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(1.0 / (1 << _BITS)).alias("p"))
+        ending = F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram")
+        every[n] = every[n + 1].select(ending).distinct()
+        counts[n] = counts[n + 1].groupBy(ending).agg(F.count("*").alias("count"))
+    few = reduce(DataFrame.union, (counts[n].where("count <= 4").select(F.lit(n).alias("n"), "count") for n in counts))
+    seen = {(r["n"], r["count"]): r["grams"] for r in few.groupBy("n", "count").agg(F.count("*").alias("grams")).collect()}
+    lower = counted.sparkSession.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(1.0 / 256).alias("p"))
     for n in range(1, ORDER + 1):
-        lower = _interpolate(counts[n], lower, n)
-    entry = F.struct("gram", F.log("p").cast("float").alias("p"))
-    rows = (lower.groupBy(F.shiftright("gram", 2 * _BITS).alias("part")).agg(F.sort_array(F.collect_list(entry)).alias("row"))
-            .select("part", F.transform("row", lambda x: x.p).alias("p")).toPandas().sort_values("part"))
-    counts[ORDER].unpersist()
-    return np.concatenate(rows["p"].to_list()).astype(np.float32)
+        lower = _interpolate(every[n], counts[n], [seen.get((n, i), 0) for i in range(1, 5)], lower, n)
+    return counted.select("gram", "total").join(lower.select("gram", F.log("p").alias("p")), "gram")
 
 
-def _interpolate(counts: DataFrame, lower: DataFrame, n: int) -> DataFrame:
-    seen = counts.agg(*(F.count(F.when(F.col("count") == i, 1)) for i in range(1, 5))).first()
+def _interpolate(every: DataFrame, counts: DataFrame, seen: list[int], lower: DataFrame, n: int) -> DataFrame:
+    """Probabilities of order ``n``; ``seen`` is the number of grams counted once, twice, three and four times."""
     part = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.5
     discounts = [min(max(i - (i + 1) * part * seen[i] / seen[i - 1], 0.1), i - 0.1) if seen[i - 1] else 0.5 for i in (1, 2, 3)]
     discount = F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
-    context = F.shiftright("gram", _BITS)
-    held = counts.select("gram", context.alias("context"), "count", discount.alias("discount"))
-    totals = held.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
-    every = counts.sparkSession.range(1 << _BITS * n).select(
-        F.col("id").alias("gram"), F.shiftright("id", _BITS).alias("context"),
-        F.col("id").bitwiseAND((1 << _BITS * (n - 1)) - 1).alias("ending"))
+    context = F.shiftright("gram", 8).alias("context")
+    held = counts.select("gram", "count", discount.alias("discount"))
+    totals = held.groupBy(context).agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
+    wanted = every.select("gram", context, F.col("gram").bitwiseAND((1 << 8 * (n - 1)) - 1).alias("ending"))
     own = F.coalesce((F.col("count") - F.col("discount")) / F.col("total"), F.lit(0.0))
-    return (every.join(held.drop("context"), "gram", "left").join(totals, "context", "left")
+    return (wanted.join(held, "gram", "left").join(totals, "context", "left")
             .join(lower.withColumnRenamed("gram", "ending"), "ending")
             .select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p")).alias("p")))
 
 
-def perplexity(text: Column | str, model: np.ndarray) -> Column:
-    """Perplexity per byte of a text; null for an empty or null one."""
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classes = _byte_classes()
-        for texts in batches:
-            yield pa.array([float(np.exp(-model[_grams(t, classes)].mean(dtype=np.float64))) if t else None
-                            for t in texts.to_pylist()], pa.float64())
+def perplexities(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """Perplexity per byte for each ``row`` of ``texts``, with its ``lang`` and ``trusted``.
+
+    Tasks look up frequent grams in a table that can't have more than FREQUENT
+    rows.  All others are joined with their probabilities, and as each of them
+    is rare, no task of the join gets many alike.  An empty or null text has
+    no perplexity.
+    """
+    every = probabilities.agg(F.sum("total")).first()[0] or 0
+    frequent: pd.DataFrame = probabilities.where(F.col("total") * FREQUENT >= every).select("gram", "p").toPandas()
+    frequent = frequent.sort_values("gram")
+    keys, logs = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1)), np.append(frequent["p"].to_numpy(float), 0.0)
 
-    return score(text)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums, sizes, rare = [], [], []
+            for text in batch["text"]:
+                found = _grams(text.as_py())
+                spot = np.searchsorted(keys[:-1], found)
+                known = keys[spot] == found
+                sums.append(float(logs[spot[known]].sum()))
+                sizes.append(len(found))
+                rare.append(found[~known])
+            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+            yield pa.record_batch({
+                "row": batch["row"], "lang": batch["lang"], "trusted": batch["trusted"], "p": pa.array(sums, pa.float64()),
+                "n": pa.array(sizes, pa.int64()),
+                "rare": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *rare])))})
+
+    looked_up = stage(texts.select("row", "lang", "trusted", "text").mapInArrow(
+        run, "row long, lang string, trusted boolean, p double, n long, rare array<long>"), "frequent-grams")
+    others = (looked_up.select("row", F.explode("rare").alias("gram")).join(probabilities.select("gram", "p"), "gram")
+              .groupBy("row").agg(F.sum("p").alias("p")))
+    # rows that repeat have their sums and sizes added alike, so that the mean stays
+    parts = looked_up.select("row", "lang", "trusted", "p", "n").unionByName(others, allowMissingColumns=True)
+    return parts.groupBy("row").agg(F.max("lang").alias("lang"), F.max("trusted").alias("trusted"),
+                                    F.exp(-F.sum("p") / F.nullif(F.sum("n"), F.lit(0))).alias("perplexity"))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.5) -> DataFrame:
@@ -111,12 +168,14 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.
     judged alike; columns of the three names are replaced.
     """
     names = [c for c in documents.columns if c not in ("perplexity", "limit", "kept")]
-    good = trusted.select("doc_id").distinct()
-    model = train(documents.select("doc_id", "text").join(good, "doc_id", "left_semi"))
-    scored = documents.select(*names, perplexity("text", model).alias("perplexity"))
-    known = scored.select("doc_id", "lang", "perplexity").join(good, "doc_id", "left_semi")
-    limits = (known.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("top"),
-                                       F.grouping("lang").alias("all")))
+    row = F.xxhash64("doc_id", "lang", "text")
+    good = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    texts = (documents.select("doc_id", "lang", "text", row.alias("row")).join(good, "doc_id", "left")
+             .withColumn("trusted", F.coalesce("trusted", F.lit(False))))
+    probabilities = stage(gram_probabilities(stage(count_grams(texts), "gram-counts")), "gram-probabilities")
+    scores = stage(perplexities(texts, probabilities), "perplexities")
+    limits = (scores.where("trusted").rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("top"),
+                                                         F.grouping("lang").alias("all")))
     limits = limits.select((F.col("top") * margin).alias("top"), "lang", "all").where("all = 1 or lang is not null").collect()
     overall = next((row["top"] for row in limits if row["all"]), None)
     by_language = {row["lang"]: row["top"] for row in limits if not row["all"] and row["top"] is not None}
@@ -124,5 +183,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.
     if by_language:
         table = F.create_map(*(F.lit(x) for pair in by_language.items() for x in pair))
         limit = F.coalesce(F.try_element_at(table, "lang"), limit)
-    return scored.withColumn("limit", limit).withColumn(
+    judged = (documents.select(*names, row.alias("_row"))
+              .join(scores.select(F.col("row").alias("_row"), "perplexity"), "_row", "left").select(*names, "perplexity"))
+    return judged.withColumn("limit", limit).withColumn(
         "kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))

@@ -14,7 +14,8 @@ from newsmarket.llm.components import connected_components
 from newsmarket.llm.line_rules import apply_line_rules
 from newsmarket.llm.packed_sequences import pack_documents
 from newsmarket.llm.paragraph_prints import combine_prints, print_likeness, text_print, with_next_row
-from newsmarket.llm.perplexity_filter import judge_quality, train
+from newsmarket.llm import perplexity_filter
+from newsmarket.llm.perplexity_filter import count_grams, gram_probabilities, judge_quality
 from newsmarket.llm.repeated_passages import remove_repeated_passages, window_levels
 from newsmarket.llm.similar_documents import similar_documents
 from newsmarket.llm.slot_shards import (load_slot_map, plan_slot_map, save_slot_map, shard_documents, slot_sizes)
@@ -179,15 +180,24 @@ def test_next_row_goes_around(spark):
     assert {r.doc_id: r.next_text for r in got.collect()} == {a: str(b) for a, b in zip(order, order[1:] + order[:1])}
 
 
-def test_trusted_model_is_a_distribution_and_rejects_noise(spark, documents, nothing):
+def test_trusted_model_is_a_distribution_and_rejects_noise(spark, documents, nothing, monkeypatch):
     rng = random.Random(2)
     good = [(i, prose(rng, 80), "en") for i in range(40)]
     noise = [(100 + i, "".join(rng.choice("#$%&*ZQX09|") for _ in range(300)), "en") for i in range(5)]
     table = spark.createDataFrame(good + noise + [(200, None, "en"), (201, "", None)], "doc_id long, text string, lang string")
     known = table.where("doc_id < 30")
-    assert np.allclose(np.exp(train(known).astype(float)).reshape(-1, 32).sum(axis=1), 1, atol=1e-3)
-    kept = {r.doc_id for r in judge_quality(table, known).where("kept").collect()}
-    assert kept == set(range(40))
+    counted = count_grams(known.withColumn("trusted", F.lit(True)))
+    after = counted.select((F.shiftright("gram", 8) * 256).alias("start")).distinct().orderBy("start").limit(20)
+    every_byte = after.select(F.explode(F.sequence("start", F.col("start") + 255)).alias("gram"))
+    counted = counted.unionByName(every_byte.join(counted, "gram", "left_anti").withColumns({"total": F.lit(0), "count": F.lit(0)}))
+    sums = (gram_probabilities(counted).groupBy(F.shiftright("gram", 8).alias("context"))
+            .agg(F.sum(F.exp("p")).alias("p"), F.count("*").alias("n")).where("n = 256").collect())
+    assert len(sums) >= 20 and np.allclose([r.p for r in sums], 1)
+    judged = {r.doc_id: r for r in judge_quality(table, known).collect()}
+    assert {i for i, r in judged.items() if r.kept} == set(range(40))
+    monkeypatch.setattr(perplexity_filter, "FREQUENT", 1)  # so that all grams are joined and none looked up
+    joined = {r.doc_id: r.perplexity for r in judge_quality(table, known).collect()}
+    assert joined == {i: r.perplexity and pytest.approx(r.perplexity) for i, r in judged.items()}
     assert judge_quality(nothing, nothing).count() == 0
     assert judge_quality(documents, nothing).where("kept").count() == documents.where("text <> ''").count()
 
