@@ -16,6 +16,12 @@ from newsmarket.session import stage
 ORDER = 5  # bytes of UTF-8 in the longest grams
 FREQUENT = 1 << 21  # a gram is frequent if it is at least one in so many, so there can't be more of them
 _CHUNK = 1 << 21
+_SLOT_BITS = 23
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """A number below 2**_SLOT_BITS for each gram, which few others share."""
+    return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _grams(text: str | None) -> np.ndarray:
@@ -131,11 +137,15 @@ def perplexities(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
     keys, logs = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1)), np.append(frequent["p"].to_numpy(float), 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.zeros(1 << _SLOT_BITS, np.int32)
+        places[_slots(keys[:-1])] = np.arange(len(keys) - 1, dtype=np.int32)
         for batch in batches:
             sums, sizes, rare = [], [], []
             for text in batch["text"]:
                 found = _grams(text.as_py())
-                spot = np.searchsorted(keys[:-1], found)
+                spot = places[_slots(found)]
+                other = np.flatnonzero(keys[spot] != found)  # absent, or another gram has its slot
+                spot[other] = np.searchsorted(keys[:-1], found[other])
                 known = keys[spot] == found
                 sums.append(float(logs[spot[known]].sum()))
                 sizes.append(len(found))
