@@ -35,14 +35,14 @@ def add_scores(df: DataFrame, text_col: str = "text", scorer: LexiconScorer | No
 
 
 def score_news(ingested: DataFrame, windows: Sequence[tuple] | None = EVENT_WINDOWS,
-               scorer: LexiconScorer | None = None) -> DataFrame:
-    """Score every text of every article inside the windows (all days when ``windows`` is None).
+               scorer: LexiconScorer | None = None, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Score the texts in ``columns`` of every article inside the windows (all days when ``windows`` is None).
 
     The window filter runs before the texts are stacked, so rows outside the
     windows are never scored.
     """
     rows = ingested if windows is None else ingested.where(in_windows(F.col("day"), windows))
-    scored = add_scores(melt_texts(rows), "text", scorer)
+    scored = add_scores(melt_texts(rows, columns), "text", scorer)
     return scored.select("row_id", "text_column", "day", "ticker", *SCORE_FIELDS)
 
 

@@ -244,7 +244,8 @@ def topic_article_filter(spark, root):
 
 def sector_daily_sentiment(spark, root):
     """Daily mean title sentiment per industry sector."""
-    return sentiment.sector_daily(scored_news(spark, root), read_table(spark, root, "companies"))
+    titles = sentiment.score_news(ingested_news(spark, root), columns=["article_title"])
+    return sentiment.sector_daily(titles, read_table(spark, root, "companies"))
 
 
 def event_window_article_order(spark, root, windows=news.EVENT_WINDOWS):
