@@ -111,11 +111,16 @@ def clip_windows(windows: Sequence[tuple], start, end) -> list[tuple[dt.date, dt
     return out
 
 
+def _date(day: dt.date) -> Column:
+    """A date literal, of years before 1000 too."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def in_windows(day: Column, windows: Sequence[tuple] = EVENT_WINDOWS) -> Column:
     """True when a date lies in any inclusive window (whole days)."""
     cond = None
     for s, e in _check_windows(windows):
-        c = day.between(F.lit(s), F.lit(e))
+        c = day.between(_date(s), _date(e))
         cond = c if cond is None else (cond | c)
     return cond
 
@@ -128,7 +133,7 @@ def windows_frame(spark, windows: Sequence[tuple] = EVENT_WINDOWS) -> DataFrame:
 
 def matching_windows(day: Column, windows: Sequence[tuple] = EVENT_WINDOWS) -> Column:
     """Array of the windows containing ``day``; a day in two windows gets both."""
-    ws = F.array(*[F.struct(F.lit(s).alias("window_start"), F.lit(e).alias("window_end"))
+    ws = F.array(*[F.struct(_date(s).alias("window_start"), _date(e).alias("window_end"))
                    for s, e in _check_windows(windows)])
     return F.filter(ws, lambda w: day.between(w["window_start"], w["window_end"]))
 

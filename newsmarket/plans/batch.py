@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsmarket.operators import evaluation, indicators, joins, news, prices, sentiment, tables
 from newsmarket.operators.scaling import RAW_FEATURES, fit_statistics
 from newsmarket.operators.sequences import eval_sequences
-from newsmarket.session import read_table
+from newsmarket.session import read_table, stage
 from newsmarket.sources import drops as drop_src
 from newsmarket.sources import links as link_src
 from newsmarket.sources import pages as page_src
@@ -326,8 +326,7 @@ def scaler_statistics(spark, root):
 
 def eval_sequences_job(spark, root):
     """Min-max scaled 90-day look-back windows per ticker for the evaluator."""
-    p = panel(spark, root, *FULL_RANGE, windows=[FULL_RANGE])
-    return eval_sequences(p)
+    return eval_sequences(stage(panel(spark, root, *FULL_RANGE, windows=[FULL_RANGE]), "scored-panel"))
 
 
 def news_return_response(spark, root):
