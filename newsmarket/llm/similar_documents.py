@@ -18,6 +18,7 @@ COUNTER_BITS = 22  # shingle counters: 2**22 of them, whatever the data holds
 PRINT_LONGS = 16   # 1024 bits that bound two sets' overlap from above
 PIVOTS = 8         # lists of one set agree on up to this many partners in the first search
 _SLICES = 64
+_KNOWN_WORDS = 100_000  # whose hashes a task remembers
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -67,10 +68,10 @@ def _shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
     last; shared counters disturb it a little but never make it wrong.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        known, total = WordHashes(_KNOWN_WORDS), np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found = shingle_set(known.of(words_of(text, lower=True)), shingle)
+            for text in batch["text"]:
+                found = shingle_set(known.of(words_of(text.as_py(), lower=True)), shingle)
                 np.add.at(total, _counter(found), 1)
         yield from _sliced(total.reshape(_SLICES, -1))
 
@@ -103,11 +104,11 @@ def _sliced(total: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _describe(counts: np.ndarray, shingle: int, percent: int):
     """Per document: its set's name and size, its rarest shingles and a bit print."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(_KNOWN_WORDS)
         for batch in batches:
             names, sizes, rare, prints = [], [], [], []
-            for text in batch["text"].to_pylist():
-                found = shingle_set(known.of(words_of(text, lower=True)), shingle)
+            for text in batch["text"]:
+                found = shingle_set(known.of(words_of(text.as_py(), lower=True)), shingle)
                 size = len(found)
                 spare = size - -(-percent * size // 100) + 1 if size else 0
                 order = np.lexsort((found, counts[_counter(found)]))[:spare]
@@ -200,19 +201,19 @@ def _links(pairs: DataFrame, lists: DataFrame, texts: DataFrame, shingle: int, p
     found = key_bitmap(lists.join(ends, "set_id", "left_semi"), "row_id")
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, given = WordHashes(), set()
+        known, given = WordHashes(_KNOWN_WORDS), set()
         for batch in batches:
             rows = batch.filter(pa.array(in_bitmap(found, batch["row_id"].to_numpy().view(np.uint64))))
-            names = [_set_name(shingle_set(known.of(words_of(t, lower=True)), shingle)) for t in rows["text"].to_pylist()]
+            names = [_set_name(shingle_set(known.of(words_of(t.as_py(), lower=True)), shingle)) for t in rows["text"]]
             first = [not (name in given or given.add(name)) for name in names]
             yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": rows["text"]}).filter(pa.array(first, pa.bool_()))
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = WordHashes(_KNOWN_WORDS)
         for batch in batches:
             linked = []
-            for texts_of_pair in zip(batch["text"].to_pylist(), batch["other"].to_pylist()):
-                small, large = sorted((shingle_set(known.of(words_of(t, lower=True)), shingle) for t in texts_of_pair), key=len)
+            for texts_of_pair in zip(batch["text"], batch["other"]):
+                small, large = sorted((shingle_set(known.of(words_of(t.as_py(), lower=True)), shingle) for t in texts_of_pair), key=len)
                 spot = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[spot] == small).sum())
                 linked.append(100 * shared >= percent * (len(small) + len(large) - shared))
