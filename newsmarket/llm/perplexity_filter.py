@@ -1,4 +1,8 @@
-"""Text quality by the perplexity of a smoothed n-gram model trained on trusted text."""
+"""Text quality by the perplexity of smoothed n-gram models trained on trusted text.
+
+Trusted texts are dealt into two folds with a model each, so that they too can
+be scored by a model that hasn't seen them.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmarket.session import stage
 
 ORDER = 5  # bytes of UTF-8 in the longest grams
 FREQUENT = 1 << 21  # a gram is frequent if it is at least one in so many, so there can't be more of them
+FOLDS = (0, 1)
 _CHUNK = 1 << 21
 _SLOT_BITS = 23
 
@@ -44,30 +49,32 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram`` with its ``total`` over all texts and its ``count`` in those marked ``trusted``.
+    """``gram`` with its ``total`` over all texts, and ``count_0`` and ``count_1`` in those whose ``fold`` is 0 and 1.
 
     Tasks sum before the shuffle, and pass on what they have whenever it fills
     a few chunks.
     """
+    columns = ("total", "count_0", "count_1")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting, size = [], {True: [], False: []}, 0
+        held, waiting, size = [], {0: [], 1: [], None: []}, 0
 
         def settle() -> None:
-            for trusted, texts_grams in waiting.items():
+            for fold, texts_grams in waiting.items():
                 if texts_grams:
                     grams, counts = np.unique(np.concatenate(texts_grams), return_counts=True)
-                    held.append((grams, np.stack([counts, counts * trusted], axis=1)))
+                    held.append((grams, np.stack([counts, counts * (fold == 0), counts * (fold == 1)], axis=1)))
                     texts_grams.clear()
 
         def rows() -> pa.RecordBatch:
             grams, counts = _summed(held)
-            return pa.record_batch({"gram": grams, "total": counts[:, 0].copy(), "count": counts[:, 1].copy()})
+            return pa.record_batch({"gram": grams} | {c: counts[:, i].copy() for i, c in enumerate(columns)})
 
         for batch in batches:
-            for text, trusted in zip(batch["text"], batch["trusted"].to_pylist()):
+            for text, fold in zip(batch["text"], batch["fold"].to_pylist()):
                 found = _grams(text.as_py())
                 if len(found):
-                    waiting[trusted].append(found)
+                    waiting[fold].append(found)
                     size += len(found)
                 if size >= _CHUNK:
                     settle()
@@ -81,60 +88,71 @@ def count_grams(texts: DataFrame) -> DataFrame:
         if held:
             yield rows()
 
-    return (texts.select("text", "trusted").mapInArrow(run, "gram long, total long, count long")
-            .groupBy("gram").agg(F.sum("total").alias("total"), F.sum("count").alias("count")))
+    return (texts.select("text", "fold").mapInArrow(run, "gram long, total long, count_0 long, count_1 long")
+            .groupBy("gram").agg(*(F.sum(c).alias(c) for c in columns)))
 
 
 def gram_probabilities(counted: DataFrame) -> DataFrame:
-    """``gram``, ``total`` and ``p``, the log probability of the gram's last byte after the others.
+    """``gram``, ``total``, ``p_0`` and ``p_1``, each fold's log probability of the gram's last byte after the others.
 
     This is interpolated Kneser-Ney smoothing with three discounts, trained on
-    ``count``.  The longest grams keep their counts; a shorter one counts the
-    different grams that it ends.  Each order's grams are joined with their
-    counts, their contexts' totals and the next lower order's probabilities.
-    Grams without a count get what the shorter ones say.
+    ``count_0`` and on ``count_1``.  The longest grams keep their counts; a
+    shorter one counts the different grams that it ends.  Each order's grams
+    are joined with their counts, their contexts' totals and the next lower
+    order's probabilities.  Grams without a count get what the shorter ones say.
     """
     every = {ORDER: counted.select("gram")}
-    counts = {ORDER: counted.where("count > 0").select("gram", "count")}
+    counts = {ORDER: counted.where("count_0 > 0 or count_1 > 0").select("gram", "count_0", "count_1")}
     for n in range(ORDER - 1, 0, -1):
         ending = F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram")
         every[n] = every[n + 1].select(ending).distinct()
-        counts[n] = counts[n + 1].groupBy(ending).agg(F.count("*").alias("count"))
-    few = reduce(DataFrame.union, (counts[n].where("count <= 4").select(F.lit(n).alias("n"), "count") for n in counts))
-    seen = {(r["n"], r["count"]): r["grams"] for r in few.groupBy("n", "count").agg(F.count("*").alias("grams")).collect()}
-    lower = counted.sparkSession.range(1).select(F.lit(0).cast("long").alias("gram"), F.lit(1.0 / 256).alias("p"))
+        counts[n] = counts[n + 1].groupBy(ending).agg(*(F.count_if(F.col(f"count_{k}") > 0).alias(f"count_{k}") for k in FOLDS))
+    few = [F.array(*(F.count_if(F.col(f"count_{k}") == i) for i in range(1, 5))).alias(f"seen_{k}") for k in FOLDS]
+    seen = {r["n"]: r for r in reduce(DataFrame.union, (counts[n].agg(F.lit(n).alias("n"), *few) for n in counts)).collect()}
+    lower = counted.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("gram"), *(F.lit(1.0 / 256).alias(f"p_{k}") for k in FOLDS))
     for n in range(1, ORDER + 1):
-        lower = _interpolate(every[n], counts[n], [seen.get((n, i), 0) for i in range(1, 5)], lower, n)
-    return counted.select("gram", "total").join(lower.select("gram", F.log("p").alias("p")), "gram")
+        lower = _interpolate(every[n], counts[n], [seen[n][f"seen_{k}"] for k in FOLDS], lower, n)
+    return counted.select("gram", "total").join(lower.select("gram", *(F.log(f"p_{k}").alias(f"p_{k}") for k in FOLDS)), "gram")
 
 
-def _interpolate(every: DataFrame, counts: DataFrame, seen: list[int], lower: DataFrame, n: int) -> DataFrame:
-    """Probabilities of order ``n``; ``seen`` is the number of grams counted once, twice, three and four times."""
+def _discount(count: Column, seen: list[int]) -> Column:
+    """What a gram's count gives up; ``seen`` is the number of grams counted once, twice, three and four times."""
     part = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.5
     discounts = [min(max(i - (i + 1) * part * seen[i] / seen[i - 1], 0.1), i - 0.1) if seen[i - 1] else 0.5 for i in (1, 2, 3)]
-    discount = F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
+    return F.when(count == 0, 0.0).when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(discounts[2])
+
+
+def _interpolate(every: DataFrame, counts: DataFrame, seen: list[list[int]], lower: DataFrame, n: int) -> DataFrame:
+    """Probabilities of order ``n`` in each fold."""
     context = F.shiftright("gram", 8).alias("context")
-    held = counts.select("gram", "count", discount.alias("discount"))
-    totals = held.groupBy(context).agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
+    held = counts.select("*", *(_discount(F.col(f"count_{k}"), seen[k]).alias(f"discount_{k}") for k in FOLDS))
+    totals = held.groupBy(context).agg(*(F.nullif(F.sum(f"count_{k}"), F.lit(0)).alias(f"total_{k}") for k in FOLDS),
+                                       *(F.sum(f"discount_{k}").alias(f"freed_{k}") for k in FOLDS))
     wanted = every.select("gram", context, F.col("gram").bitwiseAND((1 << 8 * (n - 1)) - 1).alias("ending"))
-    own = F.coalesce((F.col("count") - F.col("discount")) / F.col("total"), F.lit(0.0))
+
+    def mixed(k: int) -> Column:
+        own = F.coalesce((F.col(f"count_{k}") - F.col(f"discount_{k}")) / F.col(f"total_{k}"), F.lit(0.0))
+        return own + F.coalesce(F.col(f"freed_{k}") / F.col(f"total_{k}"), F.lit(1.0)) * F.col(f"p_{k}")
+
     return (wanted.join(held, "gram", "left").join(totals, "context", "left")
             .join(lower.withColumnRenamed("gram", "ending"), "ending")
-            .select("gram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p")).alias("p")))
+            .select("gram", *(mixed(k).alias(f"p_{k}") for k in FOLDS)))
 
 
-def perplexities(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """Perplexity per byte for each ``row`` of ``texts``, with its ``lang`` and ``trusted``.
+def mean_logs(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """``p_0`` and ``p_1``, each fold's mean log probability per byte, for each ``row`` of ``texts`` with its ``lang``.
 
     Tasks look up frequent grams in a table that can't have more than FREQUENT
     rows.  All others are joined with their probabilities, and as each of them
     is rare, no task of the join gets many alike.  An empty or null text has
-    no perplexity.
+    no mean.
     """
     every = probabilities.agg(F.sum("total")).first()[0] or 0
-    frequent: pd.DataFrame = probabilities.where(F.col("total") * FREQUENT >= every).select("gram", "p").toPandas()
+    frequent: pd.DataFrame = probabilities.where(F.col("total") * FREQUENT >= every).select("gram", "p_0", "p_1").toPandas()
     frequent = frequent.sort_values("gram")
-    keys, logs = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1)), np.append(frequent["p"].to_numpy(float), 0.0)
+    keys = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1))
+    logs = np.append(frequent["p_0"].to_numpy(float) + 1j * frequent["p_1"].to_numpy(float), 0.0)  # one look-up for both
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.zeros(1 << _SLOT_BITS, np.int32)
@@ -147,46 +165,54 @@ def perplexities(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
                 other = np.flatnonzero(keys[spot] != found)  # absent, or another gram has its slot
                 spot[other] = np.searchsorted(keys[:-1], found[other])
                 known = keys[spot] == found
-                sums.append(float(logs[spot[known]].sum()))
+                sums.append(logs[spot[known]].sum())
                 sizes.append(len(found))
                 rare.append(found[~known])
             ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             yield pa.record_batch({
-                "row": batch["row"], "lang": batch["lang"], "trusted": batch["trusted"], "p": pa.array(sums, pa.float64()),
-                "n": pa.array(sizes, pa.int64()),
+                "row": batch["row"], "lang": batch["lang"], "p_0": pa.array(np.real(sums), pa.float64()),
+                "p_1": pa.array(np.imag(sums), pa.float64()), "n": pa.array(sizes, pa.int64()),
                 "rare": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *rare])))})
 
-    looked_up = stage(texts.select("row", "lang", "trusted", "text").mapInArrow(
-        run, "row long, lang string, trusted boolean, p double, n long, rare array<long>"), "frequent-grams")
-    others = (looked_up.select("row", F.explode("rare").alias("gram")).join(probabilities.select("gram", "p"), "gram")
-              .groupBy("row").agg(F.sum("p").alias("p")))
+    looked_up = stage(texts.select("row", "lang", "text").mapInArrow(
+        run, "row long, lang string, p_0 double, p_1 double, n long, rare array<long>"), "frequent-grams")
+    others = (looked_up.select("row", F.explode("rare").alias("gram")).join(probabilities.select("gram", "p_0", "p_1"), "gram")
+              .groupBy("row").agg(F.sum("p_0").alias("p_0"), F.sum("p_1").alias("p_1")))
     # rows that repeat have their sums and sizes added alike, so that the mean stays
-    parts = looked_up.select("row", "lang", "trusted", "p", "n").unionByName(others, allowMissingColumns=True)
-    return parts.groupBy("row").agg(F.max("lang").alias("lang"), F.max("trusted").alias("trusted"),
-                                    F.exp(-F.sum("p") / F.nullif(F.sum("n"), F.lit(0))).alias("perplexity"))
+    parts = looked_up.select("row", "lang", "p_0", "p_1", "n").unionByName(others, allowMissingColumns=True)
+    size = F.nullif(F.sum("n"), F.lit(0))
+    return parts.groupBy("row").agg(F.max("lang").alias("lang"), *(
+        (F.sum(f"p_{k}") / size).alias(f"p_{k}") for k in FOLDS))
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.5) -> DataFrame:
+def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Add ``perplexity``, ``limit`` and ``kept`` to documents with ``doc_id``, ``text`` and ``lang``.
 
-    ``trusted`` names the ``doc_id`` of texts known to be good; the model is
-    trained on all of them.  A language's limit is ``margin`` times the
-    ``quantile`` of its trusted texts' perplexity; a language without trusted
-    texts, or a null one, takes the limit of all languages.  Texts above their
-    limit are rejected, and so are empty and null texts, which have no
-    perplexity.  Without any trusted text there is no limit.  Repeated rows are
-    judged alike; columns of the three names are replaced.
+    ``trusted`` names the ``doc_id`` of texts known to be good.  Two models are
+    trained, each on about half of them, and equal texts share a half.  A
+    language's limit is the ``quantile`` of its trusted texts' perplexity under
+    the model that hasn't seen them, which is how good new texts score; a
+    language without trusted texts, or a null one, takes the limit of all
+    languages.  Texts without a half take the mean of both models' log
+    probabilities.  Texts above their limit are rejected, and so are empty and
+    null texts, which have no perplexity.  Without any trusted text there is no
+    limit.  Repeated rows are judged alike; columns of the three names are
+    replaced.
     """
     names = [c for c in documents.columns if c not in ("perplexity", "limit", "kept")]
     row = F.xxhash64("doc_id", "lang", "text")
     good = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    texts = (documents.select("doc_id", "lang", "text", row.alias("row")).join(good, "doc_id", "left")
-             .withColumn("trusted", F.coalesce("trusted", F.lit(False))))
-    probabilities = stage(gram_probabilities(stage(count_grams(texts), "gram-counts")), "gram-probabilities")
-    scores = stage(perplexities(texts, probabilities), "perplexities")
-    limits = (scores.where("trusted").rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("top"),
-                                                         F.grouping("lang").alias("all")))
-    limits = limits.select((F.col("top") * margin).alias("top"), "lang", "all").where("all = 1 or lang is not null").collect()
+    half = F.pmod(F.xxhash64("text"), F.lit(len(FOLDS))).cast("int")
+    texts = documents.select("doc_id", "lang", "text", row.alias("row"), half.alias("half"))
+    marked = texts.join(good, "doc_id", "left").withColumn("fold", F.when(F.col("trusted"), F.col("half")))
+    probabilities = stage(gram_probabilities(stage(count_grams(marked), "gram-counts")), "gram-probabilities")
+    folds = texts.select("doc_id", "row", "half").join(good, "doc_id").select("row", F.col("half").alias("fold")).distinct()
+    unseen = F.when(F.col("fold") == 0, F.col("p_1")).when(F.col("fold") == 1, F.col("p_0")).otherwise((F.col("p_0") + F.col("p_1")) / 2)
+    scores = stage(mean_logs(texts, probabilities).join(folds, "row", "left")
+                   .select("row", "lang", "fold", F.exp(-unseen).alias("perplexity")), "perplexities")
+    limits = scores.where("fold is not null").rollup("lang").agg(
+        F.percentile_approx("perplexity", quantile, 10_000).alias("top"), F.grouping("lang").alias("all"))
+    limits = limits.where("all = 1 or lang is not null").collect()
     overall = next((row["top"] for row in limits if row["all"]), None)
     by_language = {row["lang"]: row["top"] for row in limits if not row["all"] and row["top"] is not None}
     limit = F.lit(overall).cast("double")

@@ -186,13 +186,13 @@ def test_trusted_model_is_a_distribution_and_rejects_noise(spark, documents, not
     noise = [(100 + i, "".join(rng.choice("#$%&*ZQX09|") for _ in range(300)), "en") for i in range(5)]
     table = spark.createDataFrame(good + noise + [(200, None, "en"), (201, "", None)], "doc_id long, text string, lang string")
     known = table.where("doc_id < 30")
-    counted = count_grams(known.withColumn("trusted", F.lit(True)))
+    counted = count_grams(known.withColumn("fold", F.pmod("doc_id", F.lit(2)).cast("int")))
     after = counted.select((F.shiftright("gram", 8) * 256).alias("start")).distinct().orderBy("start").limit(20)
     every_byte = after.select(F.explode(F.sequence("start", F.col("start") + 255)).alias("gram"))
-    counted = counted.unionByName(every_byte.join(counted, "gram", "left_anti").withColumns({"total": F.lit(0), "count": F.lit(0)}))
+    counted = counted.unionByName(every_byte.join(counted, "gram", "left_anti").withColumns({"total": F.lit(0), "count_0": F.lit(0), "count_1": F.lit(0)}))
     sums = (gram_probabilities(counted).groupBy(F.shiftright("gram", 8).alias("context"))
-            .agg(F.sum(F.exp("p")).alias("p"), F.count("*").alias("n")).where("n = 256").collect())
-    assert len(sums) >= 20 and np.allclose([r.p for r in sums], 1)
+            .agg(F.sum(F.exp("p_0")).alias("p_0"), F.sum(F.exp("p_1")).alias("p_1"), F.count("*").alias("n")).where("n = 256").collect())
+    assert len(sums) >= 20 and np.allclose([(r.p_0, r.p_1) for r in sums], 1)
     judged = {r.doc_id: r for r in judge_quality(table, known).collect()}
     assert {i for i, r in judged.items() if r.kept} == set(range(40))
     monkeypatch.setattr(perplexity_filter, "FREQUENT", 1)  # so that all grams are joined and none looked up
@@ -202,6 +202,20 @@ def test_trusted_model_is_a_distribution_and_rejects_noise(spark, documents, not
     assert judge_quality(documents, nothing).where("kept").count() == documents.where("text <> ''").count()
 
 
+def test_quality_limit_is_how_unseen_good_texts_score(spark):
+    rng = random.Random(4)
+    good = [(i, prose(rng, 80), "en") for i in range(400)]
+    bad = []
+    for i in range(40):  # corrupted on purpose for this test: one word in twenty is made of random letters
+        words = prose(rng, 80).split()
+        words[::20] = ("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in words[::20])
+        bad.append((1000 + i, " ".join(words), "en"))
+    table = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in judge_quality(table, table.where("doc_id < 300")).where("kept").collect()}
+    assert len([i for i in kept if i >= 1000]) <= 2
+    assert len([i for i in kept if i < 300]) >= 295 and len([i for i in kept if 300 <= i < 1000]) >= 95
+
+
 def test_line_rules_match_plain_counts(documents, rows, nothing):
     got = {(r.doc_id, r.text): r for r in apply_line_rules(documents).collect()}
     for doc_id, text, *_ in rows:
