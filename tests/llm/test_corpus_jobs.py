@@ -173,6 +173,19 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert got[0] == 1.0 and got[1] and got[2] and 0 < got[3] < 1
 
 
+def test_half_edited_texts_stay_alike_at_any_length(spark):
+    rng = random.Random(6)
+    texts = []
+    for lines, sentences in [(1, 12), (2, 8), (40, 1), (400, 1), (1000, 2), (5000, 1)]:
+        one, new = ([". ".join(prose(rng, 6) for _ in range(sentences)) for _ in range(lines)] for _ in range(2))
+        one, new = "\n".join(one), "\n".join(new)
+        texts.append((lines, one, one[: len(one) // 2] + new[: len(one) // 2], new))
+    table = spark.createDataFrame(texts, "lines int, one string, edited string, new string")
+    prints = table.select("lines", *(text_print(F.col(c)).alias(c) for c in ("one", "edited", "new")))
+    got = prints.select("lines", print_likeness(F.col("one"), F.col("edited")), print_likeness(F.col("one"), F.col("new"))).collect()
+    assert all(near > 0.08 and near > far and far < 0.08 for _, near, far in got), got
+
+
 def test_next_row_goes_around(spark):
     ids = [5, 90, 17, 4, 33, 2, 71]
     got = with_next_row(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), "doc_id", ["text"], 3)
