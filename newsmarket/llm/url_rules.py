@@ -38,6 +38,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _node(url: str) -> Column:
+    """One number for all spellings of an address that differ in the case of scheme and host."""
+    root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    return F.xxhash64(F.concat(F.translate(root, _UPPER, _LOWER), F.substr(F.col(url), F.length(root) + 1)))
+
+
 def page_redirects(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` URLs of pages that name another address for themselves.
 
@@ -65,16 +71,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame)
     replaced; repeated pages are judged alike.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    nodes = redirects.select(F.xxhash64("source").alias("a"), F.xxhash64("target").alias("b"))
+    nodes = redirects.select(_node("source").alias("a"), _node("target").alias("b"))
     urls = redirects.select(F.col("source").alias("url")).union(redirects.select("target")).distinct()
     groups = connected_components(nodes)
-    aliases = urls.select(F.xxhash64("url").alias("node"), _decision(rules).alias("ruled")).join(groups, "node")
+    aliases = urls.select(_node("url").alias("node"), _decision(rules).alias("ruled")).join(groups, "node")
     said = aliases.groupBy("component").agg(F.max(F.col("ruled.verdict") == "allow").alias("allowed"),
                                             F.max(F.col("ruled.verdict") == "block").alias("blocked"))
     spread = groups.join(said.where("allowed or blocked"), "component").select(
         F.col("node").alias("_node"), F.when(F.col("allowed"), "allow").otherwise("block").alias("_spread"))
     judged = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-                          _decision(rules).alias("_ruled"), F.xxhash64("url").alias("_node"))
+                          _decision(rules).alias("_ruled"), _node("url").alias("_node"))
     return judged.join(spread, "_node", "left").select(
         *kept, "host", "path", F.col("_ruled.rule").alias("rule"),
         F.coalesce("_ruled.verdict", "_spread", F.lit("allow")).alias("verdict"))

@@ -263,7 +263,7 @@ def test_url_verdicts_follow_redirects(spark):
     rules = [UrlRule("net", "/", "block"), UrlRule("good.net", "/en/", "allow")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules, page_redirects(pages)).collect()}
     assert got == {1: ("a.bad.net", "/x", "net/", "block"), 2: ("free.org", "/p", None, "block"),
-                   3: ("www.free.org", "/p", None, "allow"), 4: ("good.net", "/en/1", "good.net/en/", "allow"),
+                   3: ("www.free.org", "/p", None, "block"), 4: ("good.net", "/en/1", "good.net/en/", "allow"),
                    5: ("free2.org", "/", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("net", "", None, "allow")}
 
 
