@@ -15,6 +15,7 @@ from newsmarket.llm.line_rules import apply_line_rules, words
 from newsmarket.llm.packed_sequences import pack_documents
 from newsmarket.llm.paragraph_prints import print_likeness, print_text, text_print, with_next_row
 from newsmarket.llm.perplexity_filter import judge_quality
+from newsmarket.llm.phrase_counts import phrase_collocations
 from newsmarket.llm.repeated_passages import remove_repeated_passages
 from newsmarket.llm.similar_documents import similar_documents
 from newsmarket.llm.slot_shards import shard_documents
@@ -111,3 +112,8 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, root, "documents"), tokenizer_file(), with_ids=False)
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrase_collocations(read_table(spark, root, "documents").select("lang", "text"))
