@@ -15,6 +15,7 @@ from newsmarket.llm.line_rules import apply_line_rules, words
 from newsmarket.llm.packed_sequences import pack_documents
 from newsmarket.llm.paragraph_prints import print_likeness, print_text, text_print, with_next_row
 from newsmarket.llm.perplexity_filter import judge_quality
+from newsmarket.llm.personal_data import FORMATS, find_personal_data, spans_text
 from newsmarket.llm.phrase_counts import phrase_collocations
 from newsmarket.llm.repeated_passages import remove_repeated_passages
 from newsmarket.llm.similar_documents import similar_documents
@@ -117,3 +118,12 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def language_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words keep together most."""
     return phrase_collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data: counts of the proven kinds, their digest, and all spans."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    kinds = F.transform("base", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(FORMATS)]
+    every = F.array_sort(F.concat("base", "added"))
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(every).alias("spans"))
