@@ -53,7 +53,7 @@ def spelling_forms(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     begins = _trie_nodes(words, F.col("word"), parts).toDF("word", "id", "begins")
     rests = _trie_nodes(words, F.reverse("word"), parts).select(F.reverse("word").alias("word"), F.col("nodes").alias("rests"))
     words = stage(words.join(begins, "word").join(rests, "word"), "trie-nodes")
-    best = _near_words(words)
+    best = stage(_near_words(words), "near-words")
     names = words.select("id", "word", "n")
     forms = stage(names.join(best, "id").where("best.n >= 2 * n").select("id", F.expr("-best.back").alias("form")), "forms")
     ends = _chain_ends(forms)
