@@ -22,7 +22,7 @@ from newsmarket.llm.words import WordHashes, mix
 from newsmarket.session import stage
 
 WORDS = ("w1", "w2", "w3", "w4")  # columns of a phrase; 0 where it is shorter
-GROUP_SUFFIXES = 1_000_000        # the memory budget of a group
+GROUP_SUFFIXES = 200_000          # the memory budget of a group
 _CHUNK_WORDS = 2_000_000          # that a task works on at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STOP = np.uint64(xxhash.xxh3_64_intdigest(b"."))
