@@ -39,7 +39,8 @@ _CONTEXT = 40                 # characters before a place that its features see
 _PRIVATE = ("################", "#### #### #### ####", "####-####-####-####", "(###) ###-####", "+# (###) ###-####", "###-###-####",
             "+## ### ### ####", "0### ######", "0##########", "+## (0##) ####-###", "###-##-####", "DE## #### #### #### #### ##",
             "~" * 40, "~" * 32, "~" * 64, "^^~~^~~^^~~~^#~~^^~~^#~~", "sk_~~~~~~~~^^~~~~^~~~~~~~~~~",
-            "anna.## at mail# dot example dot com", "jo## [at] example.org", "kim(at)mail#.example.net")
+            "anna.## at mail# dot example dot com", "jo## [at] example.org",
+            "kim(at)mail#.example.net", "lee at example dot org", "mia [at] post dot example")
 _PUBLIC = ("20##-0#-1#", "20##-0#-1# 1#.00", "20##-20##", "1#/0#/20##", "1#.0#.20##", "# ### ###", "##.###.###",
            "978-#-##-######-#", "19##/19##", "# ### ### ###", "chapter-#-of-the-long-report", "release_notes_for_part_#",
            "20##/0#/1#/quarterly-figures", "1#.#.20## - 2#.#.20##", "shown at home.Then", "met at noon.It", "at last.And", "#######",
@@ -143,6 +144,7 @@ def _features(places: DataFrame) -> DataFrame:
         "longest_group": F.array_max(F.transform(group, F.char_length)),
         "n_letters": F.char_length(F.regexp_replace("text", "[^A-Za-z]", "")),
         "hex_only": text.rlike("^[0-9a-fA-F]+$"), "has_at": text.contains("@"),
+        "spelled_out": text.rlike(r"(?i)[\[(]\x20?(?:at|@)|\x20dot\x20"),
         "slashes_or_dots": text.rlike("[0-9][./][0-9]"), "opens": text.rlike(r"^[+(]"),
         "like_a_date": text.rlike(r"(?:19|20)[0-9]{2}[-/.\x20]|[-/.](?:19|20)[0-9]{2}(?![0-9])"),
         "short_groups": text.rlike(r"^[0-9]{1,3}(?:[\x20.][0-9]{3})+$"),

@@ -120,10 +120,10 @@ def _near_words(words: DataFrame) -> DataFrame:
     whole = F.transform(F.sequence(F.lit(0), length), lambda i: F.struct(
         F.get("begins", i).alias("begin"), F.get("rests", length - i).alias("rest"), F.lit("whole").alias("role")))
     repeats = lambda i: (i > 0) & (F.substring("word", i, F.lit(1)) == F.substring("word", i + 1, F.lit(1)))
-    skips = F.transform(F.sequence(F.lit(0), length - 1), lambda i: F.struct(
+    skips = F.transform(F.sequence(F.lit(0), length), lambda i: F.struct(
         F.get("begins", i).alias("begin"), F.get("rests", length - i - 1).alias("rest"),
         F.when(repeats(i), "again").otherwise("skip").alias("role")))
-    places = words.where(length > 0).select("id", "n", F.inline(F.concat(whole, skips)))
+    places = words.select("id", "n", F.inline(F.concat(whole, F.slice(skips, F.lit(1), length))))
     met = (places.groupBy("begin", "rest").agg(F.collect_list(F.struct("id", "n", "role")).alias("members"))
            .where(F.size("members") > 1).select("members", F.inline("members")))
     near = F.filter("members", lambda other: (other["id"] != F.col("id")) & F.when(
