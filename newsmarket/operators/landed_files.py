@@ -78,7 +78,7 @@ def quote_bars(files: DataFrame) -> DataFrame:
     records = stage(csv_records(files, "file_id", "file_name"), "quote-records")
     cells = F.col("cells")
     ticker = canonical_ticker(F.get(F.filter(F.map_values("cells"), lambda v: v.isNotNull()), F.lit(0)))
-    tickers = records.where("record = 0").select("file_id", ticker.alias("ticker"))
+    tickers = records.where("record = 0").select("file_id", ticker.alias("ticker")).dropDuplicates(["file_id"])
     bounds = [F.try_to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})_to_(\d{4}-\d{2}-\d{2})\.(?i:csv)$", i), "yyyy-MM-dd")
               for i in (1, 2)]
     day = F.when(F.trim(cells["date"]).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.trim(cells["date"]), "yyyy-MM-dd"))
