@@ -84,7 +84,7 @@ def news_quarantine(news: DataFrame) -> DataFrame:
 def write_news_table(ingested: DataFrame, path: str) -> None:
     """Write the normalised archive partitioned by year and month of its day."""
     (ingested.withColumn("year", F.year("day")).withColumn("month", F.month("day"))
-     .write.mode("overwrite").partitionBy("year", "month").parquet(path))
+     .write.partitionBy("year", "month").parquet(path))
 
 
 def _check_windows(windows: Sequence[tuple]) -> list[tuple[dt.date, dt.date]]:

@@ -37,67 +37,66 @@ def _chosen_bars(prices: DataFrame) -> DataFrame:
 def latest_price_bars(prices: DataFrame) -> DataFrame:
     """One current, valid bar per ticker and day; later pulls replace earlier ones.
 
-    An invalid chosen bar is quarantined (see :func:`quarantined_bars`) and no
-    older pull takes its place.
+    An invalid chosen bar is left out and no older pull takes its place.
     """
-    return _chosen_bars(prices).where(F.col("reason").isNull()).select(
+    return _valid_bars(_chosen_bars(prices))
+
+
+def _valid_bars(chosen: DataFrame) -> DataFrame:
+    return chosen.where(F.col("reason").isNull()).select(
         "ticker", "day", "open", "high", "low", "close", "adj_close", "volume",
         F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
     )
 
 
-def quarantined_bars(prices: DataFrame) -> DataFrame:
-    """Chosen bars that failed validation, with the reason."""
-    return _chosen_bars(prices).where(F.col("reason").isNotNull())
-
+def upsert_bars(spark, new_pulls: DataFrame, table_path: str) -> str:
+    """Merge new pulls into a bar table keyed by ticker and day; returns the folder of the new version.
 
-def upsert_bars(spark, new_pulls: DataFrame, table_path: str, version: int | None = None) -> str:
-    """Merge new pulls into a bar table keyed by ticker and day.
-
-    The table keeps raw pulls of the current version; a merge reads the
-    current version, unions the new pulls, re-chooses one bar per key and
-    writes the next version, so reruns upsert rather than append and a rerun
-    on the same input chooses the same bars.  Returns the new version path.
+    A version holds the chosen bar of every key, rejected ones too, with the
+    ``reason``: an older pull that arrives late must not take the place of a
+    newer bar that was rejected.  Merging the same pulls again gives the same
+    table.  A version counts once its write is committed, so a broken-off merge
+    leaves the table as it was; its number is not used again.
     """
-    import os
-
-    current = _latest_version(spark, table_path)
-    cols = ["symbol", "trade_date", *BAR_FIELDS]
-    merged = new_pulls.select(*cols)
+    versions = _versions(spark, table_path)
+    merged = new_pulls.select("symbol", "trade_date", *BAR_FIELDS)
+    current = max((v for v, done in versions.items() if done), default=None)
     if current is not None:
-        merged = spark.read.parquet(current[1]).select(*cols).unionByName(merged)
-    nxt = (current[0] + 1) if current is not None else 0
-    target = os.path.join(table_path, f"version={nxt if version is None else version}")
-    chosen = _chosen_bars(merged).where(F.col("reason").isNull())
-    chosen.select(
-        F.col("ticker").alias("symbol"), F.col("day").alias("trade_date"), *BAR_FIELDS
-    ).write.mode("overwrite").parquet(target)
-    quarantined_bars(merged).write.mode("overwrite").parquet(target + "-quarantine")
+        merged = merged.unionByName(_read_version(spark, table_path, current).select(
+            F.col("ticker").alias("symbol"), F.col("day").alias("trade_date"), *BAR_FIELDS))
+    target = f"{table_path}/version={max(versions, default=-1) + 1}"
+    _chosen_bars(merged).write.parquet(target)
     return target
 
 
-def _latest_version(spark, table_path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("version=") and "-" not in name and st.isDirectory():
-            v = int(name.split("=", 1)[1])
-            if best is None or v > best[0]:
-                best = (v, st.getPath().toString())
-    return best
+def _versions(spark, table_path: str) -> dict[int, bool]:
+    """The versions of a bar table and whether each is complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(p.getName().removeprefix("version=")): fs.exists(marker(p, "_SUCCESS"))
+            for p in paths if p.getName().startswith("version=")}
+
+
+def _read_version(spark, table_path: str, version: int | None = None) -> DataFrame:
+    if version is None:
+        version = max((v for v, done in _versions(spark, table_path).items() if done), default=None)
+        if version is None:
+            raise FileNotFoundError(f"no bar table in {table_path}")
+    return spark.read.parquet(f"{table_path}/version={version}")
 
 
 def read_bar_table(spark, table_path: str) -> DataFrame:
-    """Current version of a bar table written by :func:`upsert_bars`."""
-    current = _latest_version(spark, table_path)
-    if current is None:
-        raise FileNotFoundError(table_path)
-    return spark.read.parquet(current[1])
+    """The valid bars of the current version of a table written by :func:`upsert_bars`."""
+    return _valid_bars(_read_version(spark, table_path))
+
+
+def quarantined_bars(spark, table_path: str) -> DataFrame:
+    """The rejected bars of the current version, with the reason."""
+    return _read_version(spark, table_path).where(F.col("reason").isNotNull())
 
 
 def price_pull_audit(prices: DataFrame) -> DataFrame:

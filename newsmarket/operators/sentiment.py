@@ -48,7 +48,7 @@ def score_news(ingested: DataFrame, windows: Sequence[tuple] | None = EVENT_WIND
 
 def write_scored(scored: DataFrame, path: str) -> None:
     """Write scored rows partitioned by text column."""
-    scored.write.mode("overwrite").partitionBy("text_column").parquet(path)
+    scored.write.partitionBy("text_column").parquet(path)
 
 
 def sentiment_report(scored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmarket.functions.json_text import parse_json_text
+from newsmarket.functions.json_text import allow_repeated_keys, parse_json_text
 from newsmarket.functions.scoring import LexiconScorer, top_label, with_scores
 from newsmarket.functions.urls import result_key
 
@@ -42,6 +42,7 @@ def _field(rec: Column, name: str) -> Column:
 
 def score_drop_records(deliveries: DataFrame, scorer: LexiconScorer | None = None) -> DataFrame:
     """One row per record with a present, non-empty summary, scored with its top label."""
+    deliveries = allow_repeated_keys(deliveries)
     records, _ = parse_records(F.col("body"))
     rows = deliveries.select("file_key", F.posexplode(records).alias("record", "rec"))
     summary = _field(F.col("rec"), "summary")
@@ -65,6 +66,7 @@ def drop_status(deliveries: DataFrame) -> DataFrame:
     summary (exactly the records the scoring emits), read from the parsed
     array in the same pass rather than by scoring and joining back.
     """
+    deliveries = allow_repeated_keys(deliveries)
     records, status = parse_records(F.col("body"))
     with_summary = F.filter(records, lambda r: F.coalesce(F.length(_field(r, "summary")) > 0, F.lit(False)))
     return deliveries.select(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmarket.functions.json_text import parse_json_text
+from newsmarket.functions.json_text import SURE_TO_FIT, allow_repeated_keys, parse_json_text
 from newsmarket.functions.urls import parse_article_url, url_host
 
 _FALLBACK_KEYS = ("urls", "links", "items", "data")
@@ -48,7 +48,8 @@ def chosen_list(body: Column) -> tuple[Column, Column]:
     loose = F.filter(loose, _is_http_string)
     chosen = F.coalesce(articles, top_list, F.when(is_object, F.coalesce(keyed, loose)))
     status = (
-        F.when(doc.isNull(), F.lit("invalid_json"))
+        F.when(doc.isNull() & (F.octet_length(body) > SURE_TO_FIT), F.lit("too_large"))
+        .when(doc.isNull(), F.lit("invalid_json"))
         .when(chosen.isNull(), F.lit("unknown_shape"))
         .otherwise(F.lit("ok"))
     )
@@ -56,7 +57,12 @@ def chosen_list(body: Column) -> tuple[Column, Column]:
 
 
 def read_link_files(files: DataFrame) -> DataFrame:
-    """Attach ``links`` (the chosen list) and ``read_status`` to each file row."""
+    """Attach ``links`` (the chosen list) and ``read_status`` to each file row.
+
+    ``too_large`` marks a file that could not be parsed and is so long that its
+    size may be the reason.
+    """
+    files = allow_repeated_keys(files)
     chosen, status = chosen_list(F.col("body"))
     return files.select("file_id", "file_name", "crawled_at", chosen.alias("links"), status.alias("read_status"))
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmarket.functions.json_text import parse_json_text
+from newsmarket.functions.json_text import allow_repeated_keys, parse_json_text
 
 N_FEATURES = 6
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def validate_requests(requests: DataFrame, width: int = N_FEATURES) -> DataFrame:
+    requests = allow_repeated_keys(requests)
     doc = parse_json_text(F.col("body"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     inputs_v = F.try_variant_get(doc, "$.inputs", "variant")

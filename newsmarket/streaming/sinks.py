@@ -11,12 +11,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All micro-batch folders of a sink as one table with a ``batch_id`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def replace_by_key(df: DataFrame, path: str, key: str) -> None:
+    """Write one folder of rows for each value of ``key``, in place of what that folder held.
+
+    Folders of other keys stay as they are, and writing the same rows again
+    changes nothing.
+    """
+    (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
 def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
