@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from newsmarket.session import stage
 
 ORDER = 5  # bytes of UTF-8 in the longest grams
-FREQUENT = 1 << 21  # a gram is frequent if it is at least one in so many, so there can't be more of them
+FREQUENT = 1 << 21  # grams that tasks look up, at most; all others are joined
+SMALL = 1 << 22     # trusted ids that may be sent to every task; with more of them, texts are shuffled to their ids
 FOLDS = (0, 1)
 _CHUNK = 1 << 21
 _SLOT_BITS = 23
@@ -143,13 +144,19 @@ def _interpolate(every: DataFrame, counts: DataFrame, seen: list[list[int]], low
 def mean_logs(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
     """``p_0`` and ``p_1``, each fold's mean log probability per byte, for each ``row`` of ``texts`` with its ``lang``.
 
-    Tasks look up frequent grams in a table that can't have more than FREQUENT
-    rows.  All others are joined with their probabilities, and as each of them
-    is rare, no task of the join gets many alike.  An empty or null text has
-    no mean.
+    Tasks look up the most frequent grams in a table that has no more than
+    FREQUENT rows.  All others are joined with their probabilities, and as each
+    of them is rare, no task of the join gets many alike.  An empty or null text
+    has no mean.
     """
-    every = probabilities.agg(F.sum("total")).first()[0] or 0
-    frequent: pd.DataFrame = probabilities.where(F.col("total") * FREQUENT >= every).select("gram", "p_0", "p_1").toPandas()
+    level = F.floor(F.log2("total"))
+    rows, least = 0, 64
+    for found in sorted(probabilities.groupBy(level.alias("level")).count().collect(), reverse=True):
+        rows += found["count"]
+        if rows > FREQUENT:
+            break
+        least = found["level"]
+    frequent: pd.DataFrame = probabilities.where(level >= least).select("gram", "p_0", "p_1").toPandas()
     frequent = frequent.sort_values("gram")
     keys = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1))
     logs = np.append(frequent["p_0"].to_numpy(float) + 1j * frequent["p_1"].to_numpy(float), 0.0)  # one look-up for both
@@ -204,7 +211,8 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.
     good = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     half = F.pmod(F.xxhash64("text"), F.lit(len(FOLDS))).cast("int")
     texts = documents.select("doc_id", "lang", "text", row.alias("row"), half.alias("half"))
-    marked = texts.join(good, "doc_id", "left").withColumn("fold", F.when(F.col("trusted"), F.col("half")))
+    known = F.broadcast(good) if good.count() <= SMALL else good
+    marked = texts.join(known, "doc_id", "left").withColumn("fold", F.when(F.col("trusted"), F.col("half")))
     probabilities = stage(gram_probabilities(stage(count_grams(marked), "gram-counts")), "gram-probabilities")
     folds = texts.select("doc_id", "row", "half").join(good, "doc_id").select("row", F.col("half").alias("fold")).distinct()
     unseen = F.when(F.col("fold") == 0, F.col("p_1")).when(F.col("fold") == 1, F.col("p_0")).otherwise((F.col("p_0") + F.col("p_1")) / 2)
