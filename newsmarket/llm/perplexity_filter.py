@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsmarket.session import stage
 
 ORDER = 5  # bytes of UTF-8 in the longest grams
-FREQUENT = 1 << 21  # grams that tasks look up, at most; all others are joined
+FREQUENT = 1 << 19  # grams that tasks look up, at most; all others are joined
 SMALL = 1 << 22     # trusted ids that may be sent to every task; with more of them, texts are shuffled to their ids
 FOLDS = (0, 1)
 _CHUNK = 1 << 21
@@ -160,6 +160,7 @@ def mean_logs(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
     frequent = frequent.sort_values("gram")
     keys = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1))
     logs = np.append(frequent["p_0"].to_numpy(float) + 1j * frequent["p_1"].to_numpy(float), 0.0)  # one look-up for both
+    del frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.zeros(1 << _SLOT_BITS, np.int32)
