@@ -18,7 +18,7 @@ def key_bitmap(df: DataFrame, key: str, bits: int = 27) -> np.ndarray:
     """``2**bits`` bits as bytes, with a bit set for each value of the long column ``key``."""
     place: Column = F.pmod(F.col(key), F.lit(1 << bits)) + 1
     rows = (df.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bytes")).toPandas())
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bytes")).toArrow().to_pandas())
     found = np.zeros((1 << bits) // 8, np.uint8)
     width = _BUCKET_BITS // 8
     for bucket, data in zip(rows["bucket"], rows["bytes"]):

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,10 +155,9 @@ def mean_logs(texts: DataFrame, probabilities: DataFrame) -> DataFrame:
         if rows > FREQUENT:
             break
         least = found["level"]
-    frequent: pd.DataFrame = probabilities.where(level >= least).select("gram", "p_0", "p_1").toPandas()
-    frequent = frequent.sort_values("gram")
-    keys = np.append(frequent["gram"].to_numpy(np.int64), np.int64(-1))
-    logs = np.append(frequent["p_0"].to_numpy(float) + 1j * frequent["p_1"].to_numpy(float), 0.0)  # one look-up for both
+    frequent = probabilities.where(level >= least).select("gram", "p_0", "p_1").toArrow().sort_by("gram")
+    keys = np.append(frequent["gram"].to_numpy(), np.int64(-1))
+    logs = np.append(frequent["p_0"].to_numpy() + 1j * frequent["p_1"].to_numpy(), 0.0)  # one look-up for both
     del frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

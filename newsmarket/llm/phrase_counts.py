@@ -130,11 +130,11 @@ def _group_plan(pairs: DataFrame, budget: int) -> tuple[np.ndarray, np.ndarray,
     total = pairs.agg(F.sum("n")).first()[0] or 0
     slots = 1 << min(22, max(6, (8 * total // budget).bit_length()))
     light = (pairs.where(F.col("n") <= budget).groupBy(F.pmod("pair", F.lit(slots)).alias("slot"))
-             .agg(F.sum("n").alias("n")).toPandas())
+             .agg(F.sum("n").alias("n")).toArrow().to_pandas())
     sizes = np.zeros(slots, np.int64)
     sizes[light["slot"]] = light["n"]
     groups = (np.cumsum(sizes) - sizes) // budget
-    heavy = pairs.where(F.col("n") > budget).toPandas()
+    heavy = pairs.where(F.col("n") > budget).toArrow().to_pandas()
     names, spans = heavy["pair"].to_numpy(np.int64), heavy["n"].to_numpy(np.int64) // budget + 1
     order = np.argsort(names)
     names, spans = names[order], spans[order]

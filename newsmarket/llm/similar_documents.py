@@ -83,7 +83,7 @@ def _shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
         yield from _sliced(total)
 
     parts = (texts.select("text").mapInArrow(count, "part int, counts binary").repartition(_SLICES, "part")
-             .mapInArrow(add, "part int, counts binary").toPandas())
+             .mapInArrow(add, "part int, counts binary").toArrow().to_pandas())
     total = np.zeros((_SLICES, (1 << COUNTER_BITS) // _SLICES), np.uint32)
     for part, data in zip(parts["part"], parts["counts"]):
         total[part] = np.frombuffer(data, np.uint32)
