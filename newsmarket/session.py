@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,17 +67,40 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/newsmarket/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+_PASSING: list[list[str]] = []  # folders staged in each open ``passing_tables`` block
+
+
+def stage(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared scratch root and read it back.
 
     Used where one expensive input feeds several branches of a plan, so it
-    is computed once, and to cut the lineage there.
+    is computed once, and to cut the lineage there.  A ``lasting`` table outlives
+    the :func:`passing_tables` block that it is written in.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    blocks = _PASSING[:-1] if lasting else _PASSING
+    if blocks:
+        blocks[-1].append(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged in this block when it ends.
+
+    Whatever leaves the block must not read them: stage it as ``lasting``.
+    """
+    _PASSING.append([])
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _PASSING.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint under the shared folder."""
     scratch_root(df.sparkSession)
