@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmarket.session import stage
+from newsmarket.session import passing_tables, stage
 
 ORDER = 5  # bytes of UTF-8 in the longest grams
 FREQUENT = 1 << 19  # grams that tasks look up, at most; all others are joined
@@ -212,11 +212,12 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = 0.
     texts = documents.select("doc_id", "lang", "text", row.alias("row"), half.alias("half"))
     known = F.broadcast(good) if good.count() <= SMALL else good
     marked = texts.join(known, "doc_id", "left").withColumn("fold", F.when(F.col("trusted"), F.col("half")))
-    probabilities = stage(gram_probabilities(stage(count_grams(marked), "gram-counts")), "gram-probabilities")
     folds = texts.select("doc_id", "row", "half").join(good, "doc_id").select("row", F.col("half").alias("fold")).distinct()
     unseen = F.when(F.col("fold") == 0, F.col("p_1")).when(F.col("fold") == 1, F.col("p_0")).otherwise((F.col("p_0") + F.col("p_1")) / 2)
-    scores = stage(mean_logs(texts, probabilities).join(folds, "row", "left")
-                   .select("row", "lang", "fold", F.exp(-unseen).alias("perplexity")), "perplexities")
+    with passing_tables(documents.sparkSession):
+        probabilities = stage(gram_probabilities(stage(count_grams(marked), "gram-counts")), "gram-probabilities")
+        scores = stage(mean_logs(texts, probabilities).join(folds, "row", "left")
+                       .select("row", "lang", "fold", F.exp(-unseen).alias("perplexity")), "perplexities", lasting=True)
     limits = scores.where("fold is not null").rollup("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("top"), F.grouping("lang").alias("all"))
     limits = limits.where("all = 1 or lang is not null").collect()

@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmarket.llm.bitmaps import in_bitmap, key_bitmap
 from newsmarket.llm.components import connected_components
 from newsmarket.llm.words import WordHashes, shingle_set, words_of
-from newsmarket.session import stage
+from newsmarket.session import passing_tables, stage
 
 COUNTER_BITS = 22  # shingle counters: 2**22 of them, whatever the data holds
 PRINT_LONGS = 16   # 1024 bits that bound two sets' overlap from above
@@ -43,6 +44,11 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     with a null ``doc_id`` take part, and a group of only such rows has a null
     ``component_id``.
     """
+    with passing_tables(documents.sparkSession):
+        return stage(_placed(documents, shingle, percent), "similar-groups", lasting=True)
+
+
+def _placed(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     counts = _shingle_counts(texts, shingle)
     sets = stage(texts.mapInArrow(_describe(counts, shingle, percent),
@@ -201,24 +207,31 @@ def _links(pairs: DataFrame, lists: DataFrame, texts: DataFrame, shingle: int, p
     found = key_bitmap(lists.join(ends, "set_id", "left_semi"), "row_id")
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, given = WordHashes(_KNOWN_WORDS), set()
+        known, given, packer = WordHashes(_KNOWN_WORDS), set(), zstandard.ZstdCompressor()
         for batch in batches:
             rows = batch.filter(pa.array(in_bitmap(found, batch["row_id"].to_numpy().view(np.uint64))))
             names = [_set_name(shingle_set(known.of(words_of(t.as_py(), lower=True)), shingle)) for t in rows["text"]]
             first = [not (name in given or given.add(name)) for name in names]
-            yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": rows["text"]}).filter(pa.array(first, pa.bool_()))
+            packed = [packer.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in rows["text"]]
+            yield pa.record_batch({"set_id": pa.array(names, pa.int64()), "text": pa.array(packed, pa.binary())}).filter(
+                pa.array(first, pa.bool_()))
 
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes(_KNOWN_WORDS)
+        known, unpacker = WordHashes(_KNOWN_WORDS), zstandard.ZstdDecompressor()
+
+        def shingles(packed: pa.BinaryScalar) -> np.ndarray:
+            text = unpacker.decompress(packed.as_py()).decode("utf-8", "surrogatepass")
+            return shingle_set(known.of(words_of(text, lower=True)), shingle)
+
         for batch in batches:
             linked = []
             for texts_of_pair in zip(batch["text"], batch["other"]):
-                small, large = sorted((shingle_set(known.of(words_of(t.as_py(), lower=True)), shingle) for t in texts_of_pair), key=len)
+                small, large = sorted(map(shingles, texts_of_pair), key=len)
                 spot = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[spot] == small).sum())
                 linked.append(100 * shared >= percent * (len(small) + len(large) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    whole = stage(texts.mapInArrow(wanted, "set_id long, text string"), "whole-texts")
+    whole = stage(texts.mapInArrow(wanted, "set_id long, text binary"), "whole-texts")
     met = pairs.join(whole.toDF("a", "text"), "a").join(whole.toDF("b", "other"), "b").select("a", "b", "text", "other")
     return stage(met.mapInArrow(enough, "a long, b long").distinct(), "links")
