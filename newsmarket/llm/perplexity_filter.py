@@ -20,7 +20,7 @@ ORDER = 5  # bytes of UTF-8 in the longest grams
 FREQUENT = 1 << 19  # grams that tasks look up, at most; all others are joined
 SMALL = 1 << 22     # trusted ids that may be sent to every task; with more of them, texts are shuffled to their ids
 FOLDS = (0, 1)
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 _SLOT_BITS = 23
 
 
