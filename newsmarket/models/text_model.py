@@ -19,6 +19,8 @@ import os
 import re
 from typing import Iterator, Sequence
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -111,7 +113,7 @@ def score_texts_with_model(texts: DataFrame, model_factory, batch: int = 64, max
     declare ``labels`` covering negative, neutral and positive.  Null texts
     get null scores and no error.
     """
-    key = id(model_factory)
+    key = uuid.uuid4().hex  # one model per worker for each call
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _MODELS.get(key)

@@ -63,7 +63,7 @@ def read_json_records(spark: SparkSession, paths: str | Sequence[str], schema=No
     """Records of JSON-array files, one row per record, nested structs flattened.
 
     Paths that do not exist are skipped; broken files yield no rows.  Raises
-    when none of the paths can be loaded.
+    when no file exists or none holds a record.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     jvm = spark.sparkContext._jvm
@@ -77,6 +77,8 @@ def read_json_records(spark: SparkSession, paths: str | Sequence[str], schema=No
         raise FileNotFoundError(f"none of the record files exist: {paths}")
     reader = spark.read.option("multiLine", True).option("mode", "DROPMALFORMED")
     df = (reader.schema(schema) if schema is not None else reader).json(present)
+    if df.isEmpty():
+        raise ValueError(f"no records could be read from {present}")
     return flatten_structs(df)
 
 

@@ -56,6 +56,8 @@ def test_json_records_skip_missing_and_broken_files(spark, tmp_path):
     assert sorted(tuple(r) for r in df.collect()) == [("a", "s1"), ("b", None)]
     with pytest.raises(FileNotFoundError):
         files.read_json_records(spark, [str(tmp_path / "absent.json")], schema)
+    with pytest.raises(ValueError):
+        files.read_json_records(spark, str(broken), schema)
 
 
 def test_quote_export_takes_ticker_from_second_header_row(spark, tmp_path):
