@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from newsmarket.llm.line_rules import apply_line_rules, words
 from newsmarket.llm.packed_sequences import pack_documents
-from newsmarket.llm.paragraph_prints import print_likeness, print_text, text_print, with_next_row
 from newsmarket.llm.perplexity_filter import judge_quality
 from newsmarket.llm.personal_data import FORMATS, find_personal_data, spans_text
 from newsmarket.llm.phrase_counts import phrase_collocations
@@ -65,26 +64,6 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file()).drop("text")
 
 
-def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edit of it, and how alike they are.
-
-    The edit replaces the last half of the text by the beginning of the next
-    document, so a good fingerprint stays closer to the edit than to that one.
-    """
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_row(documents.withColumn("print", text_print(F.col("text"))), "doc_id", ["text", "print"])
-    length = F.char_length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
-    rows = rows.withColumn("edited_print", text_print(F.col("edited")))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), print_text(F.col("print")).alias("fingerprint"),
-        print_text(F.col("edited_print")).alias("edited_fingerprint"),
-        print_likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        print_likeness(F.col("print"), F.col("next_print")).alias("near_next"))
-
-
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of each document under a model of trusted text, and whether it is low enough to keep it."""
     documents = read_table(spark, root, "documents").select("doc_id", "lang", "text")
