@@ -22,7 +22,7 @@ from newsmarket.llm.slot_shards import shard_documents
 from newsmarket.llm.source_mix import mix_sources
 from newsmarket.llm.token_counts import count_tokens
 from newsmarket.llm.url_rules import UrlRule, judge_urls, page_redirects
-from newsmarket.session import read_table
+from newsmarket.session import read_table, scratch_path
 
 URL_RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
              UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
@@ -54,7 +54,7 @@ def passage_removal(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A shard of 24 and a place in it for each document; the shards hold near equal bytes."""
-    return shard_documents(read_table(spark, root, "documents"), 24).select(
+    return shard_documents(read_table(spark, root, "documents"), 24, scratch_path(spark, "slot-map")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
@@ -72,7 +72,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return similar_documents(read_table(spark, root, "documents"))
+    return similar_documents(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def document_line_rules(spark: SparkSession, root: str) -> DataFrame:

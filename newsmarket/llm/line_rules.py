@@ -10,7 +10,8 @@ _SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 NOISE = SYMBOLS + "!"
 BARS = "|»›•"
-ENDS = ".!?…。！？"
+ENDS = ".!?…。！？｡।॥؟۔։።፧។။།"  # full stops and question marks of all scripts that have their own
+SHORT = 12  # words of a line that a phrase can mark as boilerplate
 BOILERPLATE = ("all rights reserved", "cookie policy", "use of cookies", "uses cookies", "enable javascript",
                "privacy policy", "terms of service", "terms of use", "lorem ipsum", "click here", "subscribe to our")
 
@@ -75,23 +76,35 @@ def _has_phrase(text: Column) -> Column:
     return text.rlike("(?i)" + "|".join(BOILERPLATE))
 
 
-def line_fails(line: Column) -> Column:
+def line_fails(line: Column, finished: Column) -> Column:
     """Whether a line is navigation, noise, boilerplate or unfinished text.
 
     Navigation has a separator such as ``|`` for every five words or fewer.
     Noise has a symbol or an exclamation mark for every two words or fewer.
-    Boilerplate holds one of a few phrases of web pages.  Unfinished text is a
-    line of over ten words without any punctuation that ends a sentence.  A
-    blank line never fails.
+    Boilerplate is a line of up to SHORT words with one of a few phrases of web
+    pages; a longer one may be an article about them.  Unfinished text is a
+    line of over ten words in a paragraph that isn't ``finished``, which means
+    that no punctuation in it ends a sentence.  A blank line never fails.
     """
     def fails(n_words: Column) -> Column:
         bars, noise = _counted(line, BARS), _counted(line, NOISE)
         return (n_words > 0) & (((bars >= 2) & (bars * 5 >= n_words)) | ((noise >= 4) & (noise * 2 >= n_words))
-                                | ((n_words > 10) & ~line.rlike(f"[{ENDS}]")) | _has_phrase(line))
+                                | ((n_words > 10) & ~finished) | ((n_words <= SHORT) & _has_phrase(line)))
 
     return _let(F.size(words(line)), fails)
 
 
+def good_lines(text: Column) -> Column:
+    """The text without the lines that fail; paragraphs are what blank lines part."""
+    def good(paragraph: Column) -> Column:
+        def keep(finished: Column) -> Column:
+            return F.array_join(F.filter(F.split(paragraph, "\n", -1), lambda line: ~line_fails(line, finished)), "\n")
+
+        return _let(paragraph.rlike(f"[{ENDS}]"), keep)
+
+    return F.array_join(F.transform(F.split(text, r"(?<=\n)(?=[\x20\t\x0B-\r]*\n)", -1), good), "")
+
+
 def _may_have_failing_line(text: Column) -> Column:
     """False only if no line of the text can fail, which is quick to see for most texts."""
     return ((_counted(text, BARS) >= 2) | (_counted(text, NOISE) >= 4) | text.rlike(f"(?m)^[^{ENDS}\n]+$")
@@ -112,8 +125,7 @@ def apply_line_rules(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
     kept = [c for c in documents.columns if c not in made]
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: without_space(line) != "")
-    good = F.array_join(F.filter(F.split(text, "\n", -1), lambda line: ~line_fails(line)), "\n")
-    clean = F.when(_may_have_failing_line(text), good).otherwise(text)
+    clean = F.when(_may_have_failing_line(text), good_lines(text)).otherwise(text)
     counted = documents.select(
         *kept, F.length(without_space(text)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),

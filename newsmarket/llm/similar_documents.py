@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmarket.llm.bitmaps import in_bitmap, key_bitmap
@@ -28,7 +28,9 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     Two documents link when their shared shingles are at least ``percent`` of
     all shingles that either has.  A group is what links connect.  Returns one
     row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest ``doc_id`` of the group).
+    smallest ``doc_id`` of the group), ``row_id`` (see ``row_name``) and
+    ``first_row``, the ``row_id`` of the group's row with the smallest
+    ``doc_id``; rows without one come last.
 
     This is a search for sets with T shared elements.  Each set leaves out its
     T-1 most frequent shingles, whose lists are long: any two sets that
@@ -37,7 +39,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
     sorted set.  A group of n copies has n*n links, so the merge runs twice:
     first each set meets a few chosen partners in its lists, then only
     members of groups that are still apart meet, and pairs whose bit prints
-    rule out T shared elements never leave the join.
+    or places in the lists rule out T shared elements never leave the join.
 
     A text with fewer words than a shingle is one shingle.  An empty, blank or
     null text has none and stays alone.  Equal sets are handled as one.  Rows
@@ -48,8 +50,13 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80)
         return stage(_placed(documents, shingle, percent), "similar-groups", lasting=True)
 
 
+def row_name() -> Column:
+    """A number for each row, which only rows alike in ``doc_id`` and ``text`` share."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _placed(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
+    texts = documents.select("doc_id", "text", row_name().alias("row_id"))
     counts = _shingle_counts(texts, shingle)
     sets = stage(texts.mapInArrow(_describe(counts, shingle, percent),
                                   "doc_id long, row_id long, set_id long, n long, rare array<long>, bits array<long>"),
@@ -59,12 +66,13 @@ def _placed(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     groups = connected_components(near)
     rest = _links(_partners_apart(lists, groups, percent), lists, texts, shingle, percent)
     groups = connected_components(near.union(rest))
-    placed = (sets.select("doc_id", "set_id", "n").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = (sets.select("doc_id", "row_id", "set_id", "n").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("group", F.coalesce("component", "set_id")))
-    first = placed.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return placed.join(first, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id")
+    first = placed.where("n > 0").groupBy("group").agg(F.min(row).alias("first"))
+    first = placed.join(first, "group", "left").withColumn("first", F.when(F.col("n") > 0, F.col("first")).otherwise(row))
+    return first.select("doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"),
+                        "row_id", F.col("first.row_id").alias("first_row"))
 
 
 def _shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
@@ -143,7 +151,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _short_lists(sets: DataFrame) -> DataFrame:
-    """One row per distinct set, with those of its rarest shingles that another set lists too."""
+    """One row per distinct set, with those of its rarest shingles that another set lists too.
+
+    ``at`` has each one's place among all shingles of the set, the rarest first.
+    """
     # half of a hash is enough to skip nearly all shingles that only one document has
     short = F.transform("rare", lambda x: x.bitwiseAND(0xFFFFFFFF))
     shared = sets.select(F.explode(short).alias("shingle")).groupBy("shingle").count().where("count > 1")
@@ -152,15 +163,15 @@ def _short_lists(sets: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = [x.values.to_numpy() for x in batch["rare"]]
-            rare = [x[in_bitmap(found, x.view(np.uint64))] if len(x) else x for x in rare]
+            at = [np.flatnonzero(in_bitmap(found, x.view(np.uint64))) for x in rare]
             if rare:
-                out = batch.set_column(batch.schema.get_field_index("rare"), "rare", _lists(rare))
-                yield out.filter(pa.array([len(x) > 0 for x in rare]))
+                out = batch.set_column(batch.schema.get_field_index("rare"), "rare", _lists([x[i] for x, i in zip(rare, at)]))
+                yield out.append_column("at", _lists(at)).filter(pa.array([len(i) > 0 for i in at]))
 
     bits = [F.col("bits")[i].alias(f"bits{i}") for i in range(PRINT_LONGS)]
     return stage(sets.select("set_id", "row_id", "n", "rare", "bits")
-                 .mapInArrow(keep, "set_id long, row_id long, n long, rare array<long>, bits array<long>")
-                 .dropDuplicates(["set_id"]).select("set_id", "row_id", "n", "rare", *bits), "short-lists")
+                 .mapInArrow(keep, "set_id long, row_id long, n long, rare array<long>, bits array<long>, at array<long>")
+                 .dropDuplicates(["set_id"]).select("set_id", "row_id", "n", "rare", "at", *bits), "short-lists")
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -187,15 +198,27 @@ def _first_partners(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _partners_apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs that meet in a list and are in different groups so far."""
+    """All pairs that may link, meet in a list and are in different groups so far.
+
+    Where two sets meet first, what follows in either must still hold all that
+    they have to share.  The smaller set has to share more of itself than the
+    larger one, so it only enters the lists of its very rarest shingles.  This
+    keeps apart the pages of one template that are not quite alike enough:
+    their own words come before those of the template.
+    """
     rows = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))
-    light = rows.select("component", F.explode("rare").alias("shingle"))
-    still = (light.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    rows = rows.withColumn("shingle", F.explode("rare")).drop("rare", "row_id").join(still, "shingle", "left_semi")
-    x, y = rows.alias("x"), rows.alias("y")
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
+    bits = [f"bits{i}" for i in range(PRINT_LONGS)]
+    light = rows.select("component", "n", F.inline(F.arrays_zip("rare", "at")))
+    entered = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
+    still = (light.groupBy("rare").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(entered).alias("entered"))
+             .where("low < high and entered").select("rare"))
+    rows = rows.select("set_id", "component", "n", *bits, F.inline(F.arrays_zip("rare", "at"))).join(still, "rare", "left_semi")
+    x, y = rows.alias("x"), rows.where(entered).alias("y")
+    smaller = F.struct("y.n", "y.set_id") < F.struct("x.n", "x.set_id")
+    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    enough = (100 + percent) * left >= percent * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.rare") == F.col("y.rare")) & smaller & enough
                    & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
@@ -23,7 +24,8 @@ def plan_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
 
     Returns ``version``, ``virtual_slot``, ``shard``.  With a ``previous`` map
     the new one is an edit of it: a shard keeps its slots, largest first, while
-    they fit its fair share and ``spare`` on top, and only the others move.
+    they fit its fair share and ``spare`` on top, and only the others move.  A
+    slot of the previous map that has no rows now stays in the map.
     The largest free slot always goes to the shard with the fewest bytes.
     Slots are a fixed, small number, so one row can hold the whole plan.
     """
@@ -31,8 +33,9 @@ def plan_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
     if previous is None:
         known, version = sizes.withColumn("old", F.lit(None).cast("int")), F.lit(1)
     else:
-        known = sizes.join(previous.select("virtual_slot", F.col("shard").alias("old")), "virtual_slot", "left")
-        version = F.lit(previous.agg(F.max("version")).first()[0] + 1)
+        known = (sizes.join(previous.select("virtual_slot", F.col("shard").alias("old")), "virtual_slot", "full")
+                 .na.fill(0, ["bytes", "rows"]))
+        version = F.lit((previous.agg(F.max("version")).first()[0] or 0) + 1)
     held = Window.partitionBy("old").orderBy(F.desc("bytes"), "virtual_slot")
     fair = F.sum("bytes").over(total) / shards * (1 + spare)
     known = (known.withColumn("fair", fair).withColumn("filled", F.sum("bytes").over(held))
@@ -55,17 +58,32 @@ def plan_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
 
 
 def save_slot_map(slot_map: DataFrame, path: str) -> None:
-    """Add a version of the map to the table at ``path``; earlier versions stay readable."""
-    slot_map.write.partitionBy("version").mode("append").parquet(path)
+    """Add a version of the map to the table at ``path``; earlier versions stay readable.
+
+    A version is one small file, so that it appears whole or not at all.
+    """
+    slot_map.coalesce(1).write.partitionBy("version").mode("append").parquet(path)
 
 
-def load_slot_map(spark, path: str, version: int | None = None) -> DataFrame:
+def load_slot_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One version of the stored map, by default the newest."""
-    maps = spark.read.parquet(path)
+    maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(path)
     newest = maps.agg(F.max("version")).first()[0] if version is None else version
     return maps.where(F.col("version") == newest)
 
 
+def rebalance(spark: SparkSession, sizes: DataFrame, shards: int, path: str) -> DataFrame:
+    """Edit the newest map stored at ``path``, or start one there, and return the version that was saved."""
+    try:
+        previous = load_slot_map(spark, path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        previous = None
+    save_slot_map(plan_slot_map(sizes, shards, previous), path)
+    return load_slot_map(spark, path)
+
+
 def place_in_shards(rows: DataFrame, slot_map: DataFrame, sizes: DataFrame, order: list[str]) -> DataFrame:
     """Add ``shard`` and ``place``, the row's number in its shard from 0 without gaps.
 
@@ -80,8 +98,12 @@ def place_in_shards(rows: DataFrame, slot_map: DataFrame, sizes: DataFrame, orde
             .withColumn("place", F.col("_before") + F.col("_inside") - 1).drop("_before", "_inside"))
 
 
-def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
-    """Spread documents over ``shards`` of near equal bytes.
+def shard_documents(documents: DataFrame, shards: int, map_path: str) -> DataFrame:
+    """Spread documents over ``shards`` of near equal bytes, by the slot map stored at ``map_path``.
+
+    The first call stores a map there.  Later calls, with a table that has
+    grown or another number of shards, edit the newest version and store the
+    result as the next, so that most documents stay where they are.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 8 for the id),
     ``text_crc32``, ``virtual_slot``, ``shard`` and ``place``.  A null text
@@ -94,4 +116,5 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
                             F.crc32(text.cast("binary")).alias("text_crc32"),
                             record_slot("doc_id", "text").alias("virtual_slot"))
     sizes = slot_sizes(rows)
-    return place_in_shards(rows, plan_slot_map(sizes, shards), sizes, ["doc_id", "text_crc32"])
+    slot_map = rebalance(documents.sparkSession, sizes, shards, map_path)
+    return place_in_shards(rows, slot_map, sizes, ["doc_id", "text_crc32"])

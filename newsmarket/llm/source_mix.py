@@ -126,8 +126,8 @@ def mix_sources(documents: DataFrame, size: str, weights: Sequence[float], share
     for level in settled[1:]:
         more = more.union(level)
     rates = targets.select(F.col("source").alias("_source"), "source_size", "target", F.floor("rate").cast("int").alias("_whole"))
-    return (keyed.join(more.withColumnRenamed("unit", "_unit"), "_unit").join(rates, F.col("source").eqNullSafe(F.col("_source")))
-            .select(*names, "source_size", "target", (F.col("_whole") + F.col("more")).alias("copies")))
+    return (keyed.join(more.toDF("_unit", "_more"), "_unit").join(rates, F.col("source").eqNullSafe(F.col("_source")))
+            .select(*names, "source_size", "target", (F.col("_whole") + F.col("_more")).alias("copies")))
 
 
 def repeat_by_copies(mixed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from newsmarket.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\srel\s*=\s*["']?canonical\b)[^>]*\shref\s*=\s*["']?([^"'\s>]+)"""
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\shttp-equiv\s*=\s*["']?refresh\b)[^>]*;\s*url\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -44,17 +45,40 @@ def _node(url: str) -> Column:
     return F.xxhash64(F.concat(F.translate(root, _UPPER, _LOWER), F.substr(F.col(url), F.length(root) + 1)))
 
 
+def absolute_url(link: Column, page: Column) -> Column:
+    """Where a link on the page leads: a whole address, or one relative to the page's scheme, host or folder.
+
+    An empty link stays empty.
+    """
+    scheme, root = F.regexp_extract(page, r"(?s)^(.*?:)//", 1), F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = url_path(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*\z", ""))
+    own = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    target = F.when(own.startswith("/"), own).when(own == "", path).otherwise(F.concat(folder, own))
+    return (F.when((link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(scheme, link))
+            .otherwise(F.concat(root, _without_dots(target), F.substr(link, F.length(own) + 1))))
+
+
+def _without_dots(path: Column) -> Column:
+    """The path with its steps ``.`` and ``..`` taken."""
+    steps = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/", -1)
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda a, step: (
+        F.when(step == ".", a).when(step == "..", F.slice(a, 1, F.greatest(F.size(a) - 1, F.lit(1))))
+        .otherwise(F.concat(a, F.array(step)))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
 def page_redirects(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` URLs of pages that name another address for themselves.
 
-    Those are canonical links and refresh headers in the HTML, with a target
-    that starts with ``/`` taken on the page's own host, and the redirects that
-    servers give as a rule: to https, without ``www.`` and without a fragment.
+    Those are canonical links and refresh headers in the HTML outside of
+    comments, and the redirects that servers give as a rule: to https, without
+    ``www.`` and without a fragment.
     """
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
     plain = F.regexp_replace(F.regexp_replace("url", r"(?s)#.*$", ""), r"(?i)^https?://(www\.)?", "https://")
-    named = [F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)]
-    named = [F.when(x.startswith("/") & ~x.startswith("//"), F.concat(root, x)).otherwise(x) for x in named]
+    shown = F.when(F.contains("html", F.lit("<!--")), F.regexp_replace("html", _COMMENT, " ")).otherwise(F.col("html"))
+    named = [absolute_url(F.regexp_extract(shown, pattern, 1), F.col("url")) for pattern in (_CANONICAL, _REFRESH)]
     return (pages.where("url is not null").select(F.col("url").alias("source"), F.explode(F.array(plain, *named)).alias("target"))
             .where("target <> '' and target <> source"))
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsmarket.llm.components import connected_components
-from newsmarket.llm.line_rules import apply_line_rules
+from newsmarket.llm.line_rules import apply_line_rules, good_lines
 from newsmarket.llm.packed_sequences import pack_documents
 from newsmarket.llm.paragraph_prints import combine_prints, print_likeness, text_print, with_next_row
 from newsmarket.llm import perplexity_filter
@@ -21,7 +22,7 @@ from newsmarket.llm.similar_documents import similar_documents
 from newsmarket.llm.slot_shards import (load_slot_map, plan_slot_map, save_slot_map, shard_documents, slot_sizes)
 from newsmarket.llm.source_mix import mix_sources, repeat_by_copies
 from newsmarket.llm.token_counts import count_tokens
-from newsmarket.llm.url_rules import UrlRule, judge_urls, page_redirects
+from newsmarket.llm.url_rules import UrlRule, absolute_url, judge_urls, page_redirects
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, hash long, n_words string, component string"
@@ -76,10 +77,27 @@ def test_similar_documents_match_all_pairs(documents, rows, nothing):
                 group = [group[j] if g == group[i] else g for g in group]
     first = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in group}
     want = Counter((row[0], len(s), first[g]) for row, s, g in zip(rows, sets, group))
-    assert Counter(map(tuple, similar_documents(documents).collect())) == want
+    found = similar_documents(documents).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == want
+    assert len({r.first_row for r in found if r.n_shingles}) == len({g for s, g in zip(sets, group) if s})
     assert similar_documents(nothing).count() == 0
 
 
+def test_pages_of_a_template_link_only_where_alike_enough(spark):
+    """Texts around the limit of 80 %, with the parts of their own at different lengths."""
+    rng = random.Random(8)
+    shared = [f"t{i}" for i in range(200)]
+    texts = [" ".join([f"u{i}x{j}" for j in range(rng.choice([5, 18, 22, 26, 40]))] + shared[: rng.choice([170, 200])]) for i in range(60)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(60))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if 100 * len(one & other) >= 80 * len(one | other):
+                group = [group[j] if g == group[i] else g for g in group]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: group.index(g) for i, g in enumerate(group)}
+
+
 @pytest.mark.parametrize("window", [5, 13, 50])
 def test_repeated_passages_match_a_window_table(documents, rows, window):
     starts = {}
@@ -110,14 +128,28 @@ def test_repeated_passages_of_no_documents(nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
-def test_shards_are_even_and_gapless(documents, rows, nothing):
-    got = shard_documents(documents, 4).collect()
+def test_shards_are_even_and_gapless(documents, rows, nothing, tmp_path):
+    got = shard_documents(documents, 4, str(tmp_path / "map")).collect()
     assert len(got) == len(rows)
     places = {}
     for r in got:
         places.setdefault(r.shard, []).append(r.place)
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
-    assert shard_documents(nothing, 4).count() == 0
+    assert shard_documents(nothing, 4, str(tmp_path / "empty")).count() == 0
+    assert len(shard_documents(documents, 4, str(tmp_path / "empty")).collect()) == len(rows)
+
+
+def test_documents_keep_their_shard_as_the_table_grows(spark, tmp_path):
+    table = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 50).alias("text"))
+    path = str(tmp_path / "map")
+    old = {r.doc_id: r.shard for r in shard_documents(table.where("doc_id < 5000"), 4, path).collect()}
+    grown = shard_documents(table, 4, path).collect()
+    loads = Counter()
+    for r in grown:
+        loads[r.shard] += r["size"]
+    assert sorted(loads) == [0, 1, 2, 3] and max(loads.values()) < 1.02 * min(loads.values())
+    assert sum(old.get(r.doc_id, r.shard) != r.shard for r in grown) < 300
+    assert load_slot_map(spark, path).first().version == 2
 
 
 def test_slot_map_edit_moves_few_slots(spark, tmp_path):
@@ -243,8 +275,27 @@ def test_line_rules_match_plain_counts(documents, rows, nothing):
     assert apply_line_rules(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    # made up for this test: prose without Latin full stops, verse in long lines, an article about a phrase of web pages
+    "\n".join(["यह एक लंबी पंक्ति है जिसमें दस से अधिक शब्द हैं और अंत में दंड है।"] * 2),
+    "so here the evening walks along the river with its lamps and boats\nand nobody who hears the water asks it where it goes.",
+    "The cookie policy of the site was changed last week, which made many of its readers write to the editor.",
+    "one\n \n\n\ttwo\n", "\n\n", ""])
+def test_good_lines_leave_prose_as_it_is(spark, text):
+    table = spark.createDataFrame([(text,)], "text string")
+    assert table.select(good_lines(F.col("text"))).first()[0] == text
+
+
+def test_good_lines_drop_menus_and_notices(spark):
+    text = ("Home | News | Sport | Weather\nThe river rose again.\nRead our cookie policy\n\n"
+            "buy this now and that now and all of it now and then again now\n\nIt fell at night.")
+    table = spark.createDataFrame([(text,)], "text string")
+    assert table.select(good_lines(F.col("text"))).first()[0] == "The river rose again.\n\n\nIt fell at night."
+
+
 def test_mix_meets_its_targets_and_repeats(documents, rows, nothing):
     sized = documents.withColumn("size", F.length(F.coalesce("text", F.lit(""))).cast("long"))
+    sized = sized.withColumns({name: F.lit("x") for name in ("more", "unit", "rate", "block", "rows", "part")})
     one, two = (mix_sources(sized, "size", (3, 1, 2), block=8).collect() for _ in range(2))
     assert Counter(map(tuple, one)) == Counter(map(tuple, two)) and len(one) == len(rows)
     assert all(0 <= r.copies <= 2 for r in one)
@@ -267,6 +318,37 @@ def test_url_verdicts_follow_redirects(spark):
                    5: ("free2.org", "/", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("net", "", None, "allow")}
 
 
+def test_links_are_resolved_like_in_a_browser(spark):
+    page = "https://A.net/one/two?x=/3#y/z"
+    links = ["", "//b.net/y", "y2", "/top", "?q=1", "../up/./here", "./", "..", "../../../far", "http://c.net/d", "/a/b/..?k"]
+    table = spark.createDataFrame([(i, page) for i in links] + [("y", "https://a.net")], "link string, page string")
+    got = [r[0] for r in table.select(absolute_url(F.col("link"), F.col("page"))).collect()]
+    assert got == ["" if not i else urljoin(page, i) for i in links] + ["https://a.net/y"]
+
+
+def test_canonical_links_may_be_relative_and_not_in_comments(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = spark.createDataFrame([(1, "https://a.org/x/1", link("//b.net/y")), (2, "https://c.org/x/1", "<!-- " + link("//b.net/y") + " -->"),
+                                   (3, "https://d.org/x/1", "<!-- no end " + link("//b.net/y"))], "page_id long, url string, html string")
+    judged = judge_urls(pages, [UrlRule("net", "/", "block")], page_redirects(pages))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow", 3: "allow"}
+    assert judge_urls(pages.limit(0), [UrlRule("net", "/", "block")], page_redirects(pages.limit(0))).count() == 0
+
+
+def test_pipeline_keeps_every_text_that_is_no_copy(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    texts = [prose(rng, 60) for _ in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0] + " end"), (None, texts[2]), (None, texts[2]), (None, texts[3]),
+            (3, texts[3]), (4, texts[4]), (None, texts[5]), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row_id string")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(
+        [(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, texts[3]), (4, texts[4]), (None, texts[5]), (5, ""), (6, None)])
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 
