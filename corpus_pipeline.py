@@ -14,7 +14,7 @@ from newsmarket.llm.line_rules import words
 from newsmarket.llm.packed_sequences import pack_documents
 from newsmarket.llm.perplexity_filter import judge_quality
 from newsmarket.llm.repeated_passages import remove_repeated_passages
-from newsmarket.llm.similar_documents import similar_documents
+from newsmarket.llm.similar_documents import row_name, similar_documents
 from newsmarket.llm.source_mix import mix_sources, repeat_by_copies
 from newsmarket.session import read_table, stage
 
@@ -25,15 +25,15 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the row with the smallest id of each group of near copies; rows without an id come last.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Different texts under one id are judged apart.  A text without words has
+    no copies, but of rows alike in id and text one stays.
     """
-    groups = similar_documents(docs)
-    copies = groups.where("component_id is not null and doc_id <> component_id").select("doc_id").distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("_nth", nth)
-            .where("_nth = 1 or doc_id is null").select(*docs.columns))
+    first = similar_documents(docs).where("row_id = first_row").select(F.col("row_id").alias("_row")).distinct()
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return (docs.withColumn("_row", row_name()).join(first, "_row", "left_semi").withColumn("_nth", nth)
+            .where("_nth = 1").select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
