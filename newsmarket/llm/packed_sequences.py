@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +53,23 @@ class WordIds(dict):
 
     The tokenizer must never join text across white space and must drop the
     space itself; the ids of a text are then those of its words in order.
+    Where it also lower-cases and parts letters from marks, a word of ASCII
+    letters with marks behind it is put together from its two parts, and the
+    letters skip the search for normal forms and borders.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    MARKS = b".,;:!?#*$%&"
+
+    def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.model = self.tokenizer.model
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        within = any(not t.translate(None, self.MARKS + ascii_letters.encode()) for t in added)  # such a word may hold one
+        probe = [b"Preparation", b"THE.", b"quizzically?!", b"a,"]
+        self.parts = not within and all(self._from_parts(w) == self._encoded([w])[0] for w in probe)
+        self.clear()
 
     def of(self, words: list[bytes]) -> np.ndarray:
         try:
@@ -65,11 +78,37 @@ class WordIds(dict):
             new = set(words)
             if len(self) + len(new) > self.limit:
                 self.clear()
-            new = [w for w in new if w not in self]
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "surrogatepass") for w in new], add_special_tokens=False)
-            self.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(new, coded))
+            rest = []
+            for word in [w for w in new if w not in self]:
+                ids = self._from_parts(word) if self.parts else None
+                if ids is None:
+                    rest.append(word)
+                else:
+                    self[word] = ids
+            if rest:
+                self.update(zip(rest, self._encoded(rest)))
             return self.of(words)
 
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "surrogatepass") for w in words], add_special_tokens=False)
+        return [array("I", c.ids).tobytes() for c in coded]
+
+    def _from_parts(self, word: bytes) -> bytes | None:
+        """Ids of ASCII letters with any marks behind them; None for other words."""
+        letters = word.rstrip(self.MARKS)
+        if not letters.isalpha():  # of bytes, only ASCII letters are
+            return None
+        lower = letters.lower()
+        ids = self.get(lower)
+        if ids is None:
+            ids = self[lower] = array("I", [t.id for t in self.model.tokenize(lower.decode())]).tobytes()
+        if len(letters) == len(word):
+            return ids
+        marks = word[len(letters):]
+        if marks not in self:
+            self[marks] = self._encoded([marks])[0]
+        return ids + self[marks]
+
 
 @cache
 def word_ids(path: str) -> WordIds:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from newsmarket.llm.components import connected_components
 from newsmarket.llm.line_rules import apply_line_rules, good_lines
-from newsmarket.llm.packed_sequences import pack_documents
+from newsmarket.llm.packed_sequences import WordIds, pack_documents
 from newsmarket.llm.paragraph_prints import combine_prints, print_likeness, text_print, with_next_row
 from newsmarket.llm import perplexity_filter
 from newsmarket.llm.perplexity_filter import count_grams, gram_probabilities, judge_quality
@@ -177,6 +177,19 @@ ODD_TEXTS = ["a<|endoftext|>b it's DON'T 1234 ﬁ İstanbul ΣΑΣ é ́x", "x y
              "aaaaaaaaaaaaaaa !!!!!!!!!", "..." * 2000, "x" * 20_000, "\u0000 a\u0000b"]
 
 
+def test_words_share_the_ids_of_their_parts(vocabulary):
+    """Words are drawn at random, and some hold special tokens, contractions or letters that join with marks."""
+    rng = random.Random(4)
+    pieces = ["Trade", "trade", "WAR", "x", "'s", "é", "e\u0301", "\u0338", "7", ".", ",", "?!", "#", "&&", "<", "|", "<|endoftext|>", "-", "\u00a0"]
+    words = ["".join(rng.choices(pieces, k=rng.randint(1, 4))).encode() for _ in range(2000)]
+    known, tokenizer = WordIds(vocabulary), Tokenizer.from_file(vocabulary)
+    for word in words:
+        assert known.of([word]).tolist() == tokenizer.encode(word.decode(), add_special_tokens=False).ids, word
+    known.of([b"Markets."])
+    known.tokenizer = known.model = None  # parts that are known need neither
+    assert known.of([b"MARKETS", b"markets."]).tolist() == tokenizer.encode("markets markets.", add_special_tokens=False).ids
+
+
 def test_token_counts_and_packing_match_the_tokenizer(spark, documents, vocabulary, nothing):
     odd = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     texts = documents.where("doc_id is not null").select("doc_id", "text").distinct().union(odd)
