@@ -93,14 +93,14 @@ def _shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
         total = np.zeros((_SLICES, (1 << COUNTER_BITS) // _SLICES), np.int64)
         for batch in batches:
             for part, data in zip(batch["part"].to_pylist(), batch["counts"]):
-                total[part] += np.frombuffer(data.as_buffer(), np.uint32)
+                total[part] += np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint32)
         yield from _sliced(total)
 
     parts = (texts.select("text").mapInArrow(count, "part int, counts binary").repartition(_SLICES, "part")
              .mapInArrow(add, "part int, counts binary").toArrow().to_pandas())
     total = np.zeros((_SLICES, (1 << COUNTER_BITS) // _SLICES), np.uint32)
     for part, data in zip(parts["part"], parts["counts"]):
-        total[part] = np.frombuffer(data, np.uint32)
+        total[part] = np.frombuffer(zstandard.decompress(data), np.uint32)
     return total.reshape(-1)
 
 
@@ -112,7 +112,7 @@ def _sliced(total: np.ndarray) -> Iterator[pa.RecordBatch]:
     used = np.flatnonzero(total.any(axis=1))
     if len(used):
         yield pa.record_batch({"part": pa.array(used, pa.int32()), "counts": pa.array(
-            [np.minimum(total[i], 2**32 - 1).astype(np.uint32).tobytes() for i in used], pa.binary())})
+            [zstandard.compress(np.minimum(total[i], 2**32 - 1).astype(np.uint32).tobytes()) for i in used], pa.binary())})
 
 
 def _describe(counts: np.ndarray, shingle: int, percent: int):
@@ -213,7 +213,8 @@ def _partners_apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFr
     entered = (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
     still = (light.groupBy("rare").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(entered).alias("entered"))
              .where("low < high and entered").select("rare"))
-    rows = rows.select("set_id", "component", "n", *bits, F.inline(F.arrays_zip("rare", "at"))).join(still, "rare", "left_semi")
+    rows = _in_lists(rows.select("set_id", "component", "n", *bits, "rare", "at"), key_bitmap(still, "rare"))
+    rows = rows.select("set_id", "component", "n", *bits, F.inline(F.arrays_zip("rare", "at")))
     x, y = rows.alias("x"), rows.where(entered).alias("y")
     smaller = F.struct("y.n", "y.set_id") < F.struct("x.n", "x.set_id")
     left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
@@ -223,6 +224,20 @@ def _partners_apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFr
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
 
 
+def _in_lists(sets: DataFrame, found: np.ndarray) -> DataFrame:
+    """The sets with only those of their rarest shingles that are in the bitmap, so that prints aren't shuffled for others."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = [in_bitmap(found, x.values.to_numpy().view(np.uint64)) for x in batch["rare"]]
+            if any(x.any() for x in met):
+                for name in ("rare", "at"):
+                    thin = _lists([x.values.to_numpy()[i] for x, i in zip(batch[name], met)])
+                    batch = batch.set_column(batch.schema.get_field_index(name), name, thin)
+                yield batch.filter(pa.array([x.any() for x in met]))
+
+    return sets.mapInArrow(keep, sets.schema)
+
+
 def _links(pairs: DataFrame, lists: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose whole sets share enough, as ``a`` and ``b``."""
     pairs = stage(pairs, "pairs")

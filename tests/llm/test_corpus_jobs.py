@@ -15,7 +15,7 @@ from newsmarket.llm.components import connected_components
 from newsmarket.llm.line_rules import apply_line_rules, good_lines
 from newsmarket.llm.packed_sequences import WordIds, pack_documents
 from newsmarket.llm.paragraph_prints import combine_prints, print_likeness, text_print, with_next_row
-from newsmarket.llm import perplexity_filter
+from newsmarket.llm import perplexity_filter, similar_documents as similar
 from newsmarket.llm.perplexity_filter import count_grams, gram_probabilities, judge_quality
 from newsmarket.llm.repeated_passages import remove_repeated_passages, window_levels
 from newsmarket.llm.similar_documents import similar_documents
@@ -98,6 +98,20 @@ def test_pages_of_a_template_link_only_where_alike_enough(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: group.index(g) for i, g in enumerate(group)}
 
 
+def test_prints_are_sent_only_to_lists_that_join_groups(spark, monkeypatch):
+    """Set 4 shares shingles 10 and 11 with its own group only, and 12 with set 1."""
+    sets = [(1, 9, [12, 13]), (4, 9, [12, 10, 11]), (5, 9, [10, 11]), (6, 9, [-14])]
+    prints = [f"0L as bits{i}" for i in range(similar.PRINT_LONGS)]
+    lists = (spark.createDataFrame(sets, "set_id long, n long, rare array<long>")
+             .selectExpr("*", "transform(rare, (x, i) -> cast(i as bigint)) as at", *prints))
+    sent = []
+    thin = similar._in_lists
+    monkeypatch.setattr(similar, "_in_lists", lambda *a: sent.append(thin(*a)) or sent[-1])
+    groups = spark.createDataFrame([(4, 4), (5, 4)], "node long, component long")
+    assert [tuple(r) for r in similar._partners_apart(lists, groups, 80).collect()] == [(4, 1)]
+    assert {r.set_id: (r.rare, r.at) for r in sent[0].collect()} == {1: ([12], [0]), 4: ([12], [0])}
+
+
 @pytest.mark.parametrize("window", [5, 13, 50])
 def test_repeated_passages_match_a_window_table(documents, rows, window):
     starts = {}
