@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmarket.session import passing_tables, stage
@@ -97,23 +97,24 @@ def gram_probabilities(counted: DataFrame) -> DataFrame:
 
     This is interpolated Kneser-Ney smoothing with three discounts, trained on
     ``count_0`` and on ``count_1``.  The longest grams keep their counts; a
-    shorter one counts the different grams that it ends.  Each order's grams
-    are joined with their counts, their contexts' totals and the next lower
-    order's probabilities.  Grams without a count get what the shorter ones say.
+    shorter one counts the different grams that it ends.  Each order takes one
+    window over the up to 256 grams of a context, and one join with the next
+    lower order's probabilities.  Grams without a count get what the shorter
+    ones say.
     """
-    every = {ORDER: counted.select("gram")}
-    counts = {ORDER: counted.where("count_0 > 0 or count_1 > 0").select("gram", "count_0", "count_1")}
+    counts = {ORDER: counted}
     for n in range(ORDER - 1, 0, -1):
         ending = F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram")
-        every[n] = every[n + 1].select(ending).distinct()
-        counts[n] = counts[n + 1].groupBy(ending).agg(*(F.count_if(F.col(f"count_{k}") > 0).alias(f"count_{k}") for k in FOLDS))
-    few = [F.array(*(F.count_if(F.col(f"count_{k}") == i) for i in range(1, 5))).alias(f"seen_{k}") for k in FOLDS]
-    seen = {r["n"]: r for r in reduce(DataFrame.union, (counts[n].agg(F.lit(n).alias("n"), *few) for n in counts)).collect()}
+        counts[n] = stage(counts[n + 1].groupBy(ending).agg(
+            *(F.count_if(F.col(f"count_{k}") > 0).alias(f"count_{k}") for k in FOLDS)), "shorter-grams")
+    few = [F.count_if(F.col(f"count_{k}") == i).alias(f"seen_{k}_{i}") for k in FOLDS for i in range(1, 5)]
+    every = reduce(DataFrame.union, (c.select(F.lit(n).alias("n"), "count_0", "count_1") for n, c in counts.items()))
+    seen = {r["n"]: [[r[f"seen_{k}_{i}"] for i in range(1, 5)] for k in FOLDS] for r in every.groupBy("n").agg(*few).collect()}
     lower = counted.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("gram"), *(F.lit(1.0 / 256).alias(f"p_{k}") for k in FOLDS))
     for n in range(1, ORDER + 1):
-        lower = _interpolate(every[n], counts[n], [seen[n][f"seen_{k}"] for k in FOLDS], lower, n)
-    return counted.select("gram", "total").join(lower.select("gram", *(F.log(f"p_{k}").alias(f"p_{k}") for k in FOLDS)), "gram")
+        lower = _interpolate(counts[n], seen.get(n, [[0] * 4] * len(FOLDS)), lower, n)
+    return lower.select("gram", "total", *(F.log(f"p_{k}").alias(f"p_{k}") for k in FOLDS))
 
 
 def _discount(count: Column, seen: list[int]) -> Column:
@@ -123,21 +124,20 @@ def _discount(count: Column, seen: list[int]) -> Column:
     return F.when(count == 0, 0.0).when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(discounts[2])
 
 
-def _interpolate(every: DataFrame, counts: DataFrame, seen: list[list[int]], lower: DataFrame, n: int) -> DataFrame:
-    """Probabilities of order ``n`` in each fold."""
-    context = F.shiftright("gram", 8).alias("context")
-    held = counts.select("*", *(_discount(F.col(f"count_{k}"), seen[k]).alias(f"discount_{k}") for k in FOLDS))
-    totals = held.groupBy(context).agg(*(F.nullif(F.sum(f"count_{k}"), F.lit(0)).alias(f"total_{k}") for k in FOLDS),
-                                       *(F.sum(f"discount_{k}").alias(f"freed_{k}") for k in FOLDS))
-    wanted = every.select("gram", context, F.col("gram").bitwiseAND((1 << 8 * (n - 1)) - 1).alias("ending"))
+def _interpolate(counts: DataFrame, seen: list[list[int]], lower: DataFrame, n: int) -> DataFrame:
+    """Probabilities of order ``n`` in each fold, in place of the counts."""
+    alike = Window.partitionBy(F.shiftright("gram", 8))
+    held = counts.select("*", F.col("gram").bitwiseAND((1 << 8 * (n - 1)) - 1).alias("ending"),
+                         *(_discount(F.col(f"count_{k}"), seen[k]).alias(f"discount_{k}") for k in FOLDS))
+    held = held.select("*", *(F.nullif(F.sum(f"count_{k}").over(alike), F.lit(0)).alias(f"total_{k}") for k in FOLDS),
+                       *(F.sum(f"discount_{k}").over(alike).alias(f"freed_{k}") for k in FOLDS))
 
     def mixed(k: int) -> Column:
         own = F.coalesce((F.col(f"count_{k}") - F.col(f"discount_{k}")) / F.col(f"total_{k}"), F.lit(0.0))
         return own + F.coalesce(F.col(f"freed_{k}") / F.col(f"total_{k}"), F.lit(1.0)) * F.col(f"p_{k}")
 
-    return (wanted.join(held, "gram", "left").join(totals, "context", "left")
-            .join(lower.withColumnRenamed("gram", "ending"), "ending")
-            .select("gram", *(mixed(k).alias(f"p_{k}") for k in FOLDS)))
+    names = [c for c in counts.columns if c not in ("count_0", "count_1")]
+    return held.join(lower.withColumnRenamed("gram", "ending"), "ending").select(*names, *(mixed(k).alias(f"p_{k}") for k in FOLDS))
 
 
 def mean_logs(texts: DataFrame, probabilities: DataFrame) -> DataFrame:

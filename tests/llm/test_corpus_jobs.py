@@ -274,6 +274,13 @@ def test_trusted_model_is_a_distribution_and_rejects_noise(spark, documents, not
     assert judge_quality(documents, nothing).where("kept").count() == documents.where("text <> ''").count()
 
 
+def test_trusted_model_takes_one_join_an_order(spark, capsys):
+    """Spark's driver holds the code and the task figures of every stage that a join adds."""
+    table = spark.createDataFrame([("one text", 0), ("another text", 1)], "text string, fold int")
+    gram_probabilities(count_grams(table)).explain()
+    assert capsys.readouterr().out.count("Join") == perplexity_filter.ORDER
+
+
 def test_quality_limit_is_how_unseen_good_texts_score(spark):
     rng = random.Random(4)
     good = [(i, prose(rng, 80), "en") for i in range(400)]
