@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import deque
@@ -31,20 +32,21 @@ def choose_cuts(ends: np.ndarray, penalties: np.ndarray, size: int) -> tuple[np.
     an end has the least cost plus place among those in reach; a queue that
     keeps only candidates in rising order has it in front.
     """
-    ends_list, extra = ends.tolist(), penalties.tolist()
-    cost, back = [0.0] * len(ends_list), [0] * len(ends_list)
+    places = ends.tolist()
+    cost, back, reach = [0.0] * len(places), [0] * len(places), [0.0] * len(places)  # reach: cost plus place
     queue: deque[int] = deque([0])
-    for j in range(1, len(ends_list)):
-        end = ends_list[j]
-        while end - ends_list[queue[0]] > size:
+    first = 0
+    for j, (end, extra) in enumerate(zip(places[1:], penalties[1:].tolist()), 1):
+        while end - places[first] > size:
             queue.popleft()
-        i = queue[0]
-        back[j] = i
-        cost[j] = value = cost[i] + ends_list[i] + size - end + extra[j]
-        value += end
-        while queue and cost[queue[-1]] + ends_list[queue[-1]] >= value:
+            first = queue[0]
+        back[j] = first
+        cost[j] = value = reach[first] + size - end + extra
+        reach[j] = value = value + end
+        while queue and reach[queue[-1]] >= value:
             queue.pop()
         queue.append(j)
+        first = queue[0]
     return np.array(cost), np.array(back)
 
 
@@ -53,12 +55,13 @@ class WordIds(dict):
 
     The tokenizer must never join text across white space and must drop the
     space itself; the ids of a text are then those of its words in order.
-    Where it also lower-cases and parts letters from marks, a word of ASCII
+    Where it also lower-cases and parts letters from marks, a word of Latin
     letters with marks behind it is put together from its two parts, and the
     letters skip the search for normal forms and borders.
     """
 
     MARKS = b".,;:!?#*$%&"
+    ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 
     def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
@@ -67,47 +70,46 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         within = any(not t.translate(None, self.MARKS + ascii_letters.encode()) for t in added)  # such a word may hold one
-        probe = [b"Preparation", b"THE.", b"quizzically?!", b"a,"]
-        self.parts = not within and all(self._from_parts(w) == self._encoded([w])[0] for w in probe)
+        before = self.tokenizer.pre_tokenizer
+        self.spelled = {ord(c): "".join(part for part, _ in before.pre_tokenize_str(c)) for c in self.ACCENTED} if before else {}
+        self.letters = re.compile(b"(?:[A-Za-z]|%s)+" % b"|".join(c.encode() for c in self.ACCENTED)).fullmatch
+        probe = ["Preparation", "THE.", "quizzically?!", "a,", *(f"{c}t{c}." for c in self.ACCENTED)]
+        self.parts = not within
+        self.parts = self.parts and all(self._from_parts(w.encode()) == self._encoded(w.encode()) for w in probe)
         self.clear()
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        try:
-            return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
-        except KeyError:
-            new = set(words)
-            if len(self) + len(new) > self.limit:
-                self.clear()
-            rest = []
-            for word in [w for w in new if w not in self]:
-                ids = self._from_parts(word) if self.parts else None
-                if ids is None:
-                    rest.append(word)
-                else:
-                    self[word] = ids
-            if rest:
-                self.update(zip(rest, self._encoded(rest)))
-            return self.of(words)
-
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "surrogatepass") for w in words], add_special_tokens=False)
-        return [array("I", c.ids).tobytes() for c in coded]
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._from_parts(word) if self.parts else None
+        if ids is None:
+            ids = self._encoded(word)
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "surrogatepass")
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _from_parts(self, word: bytes) -> bytes | None:
-        """Ids of ASCII letters with any marks behind them; None for other words."""
+        """Ids of Latin letters with any marks behind them; None for other words."""
         letters = word.rstrip(self.MARKS)
-        if not letters.isalpha():  # of bytes, only ASCII letters are
+        if letters.isalpha():  # of bytes, only ASCII letters are
+            lower = letters.lower()
+        elif self.letters(letters):
+            lower = letters.decode().lower().encode()
+        else:
             return None
-        lower = letters.lower()
-        ids = self.get(lower)
-        if ids is None:
-            ids = self[lower] = array("I", [t.id for t in self.model.tokenize(lower.decode())]).tobytes()
-        if len(letters) == len(word):
-            return ids
-        marks = word[len(letters):]
-        if marks not in self:
-            self[marks] = self._encoded([marks])[0]
-        return ids + self[marks]
+        if len(letters) < len(word):
+            return self[lower] + self[word[len(letters):]]
+        if lower != word:
+            return self[lower]
+        text = word.decode()
+        tokens = self.model.tokenize(text if text.isascii() else text.translate(self.spelled))
+        return array("I", [t.id for t in tokens]).tobytes()
 
 
 @cache

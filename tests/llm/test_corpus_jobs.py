@@ -204,6 +204,17 @@ def test_words_share_the_ids_of_their_parts(vocabulary):
     assert known.of([b"MARKETS", b"markets."]).tolist() == tokenizer.encode("markets markets.", add_special_tokens=False).ids
 
 
+def test_accented_words_share_the_ids_of_their_parts(vocabulary):
+    """The memory holds a few words only, so it is emptied over and over."""
+    known, tokenizer = WordIds(vocabulary, limit=5), Tokenizer.from_file(vocabulary)
+    words = [f"{a}{chr(c)}{b}" for c in range(0xC0, 0x100) for a in ("", "caf") for b in ("", "T.", "\u0301", "!?")]
+    assert known.of([w.encode() for w in words]).tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    known = WordIds(vocabulary)
+    known.of(["Été.".encode()])
+    known.tokenizer = known.model = None  # parts that are known need neither
+    assert known.of(["ÉTÉ".encode(), "été.".encode()]).tolist() == tokenizer.encode("été été.", add_special_tokens=False).ids
+
+
 def test_token_counts_and_packing_match_the_tokenizer(spark, documents, vocabulary, nothing):
     odd = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string")
     texts = documents.where("doc_id is not null").select("doc_id", "text").distinct().union(odd)
