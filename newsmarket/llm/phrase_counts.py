@@ -46,7 +46,7 @@ def phrase_collocations(documents: DataFrame, least: int = 30, top: int = 2000)
     as empty; an empty table gives no rows.  Words are told apart by 64-bit hashes.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counted = stage(_word_counts(texts).where(F.col("word").isNull() | (F.col("n") >= least)), "word-counts")
+    counted = stage(_word_counts(texts, least), "word-counts")
     words = counted.where("word is not null")
     phrases = stage(count_phrases(texts, words, least), "phrases")
     best = _scored(_not_inside_others(phrases), phrases, words)
@@ -74,8 +74,8 @@ def _keys(hashes: np.ndarray, lang: str) -> np.ndarray:
     return np.where(hashes == _STOP, np.uint64(0), keys)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``lang``, ``word``, its name ``key`` and count ``n``; a row without a word counts them all."""
+def _word_counts(texts: DataFrame, least: int = 1) -> DataFrame:
+    """``lang``, ``word``, its count ``n`` of ``least`` or more and its name ``key``; a row without a word counts them all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter] = {}
         for batch in batches:
@@ -88,14 +88,24 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
     def told(lang: str, counts: Counter) -> pa.RecordBatch:
         counts.pop(b".", None)
-        keys = _keys(np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)), lang)
         return pa.record_batch({
-            "lang": pa.array([lang] * (len(keys) + 1)), "word": pa.array([*counts, None], pa.binary()),
-            "key": pa.array(np.append(keys, np.uint64(0)).view(np.int64)),
+            "lang": pa.array([lang] * (len(counts) + 1)), "word": pa.array([*counts, None], pa.binary()),
             "n": pa.array([*counts.values(), counts.total()], pa.int64())})
 
-    rows = texts.mapInArrow(count, "lang string, word binary, key long, n long")
-    return rows.groupBy("lang", F.col("word").cast("string").alias("word"), "key").agg(F.sum("n").alias("n"))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, words = np.array(batch["lang"].to_pylist(), object), batch["word"].to_pylist()
+            hashes = np.array([_STOP if word is None else xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+            keys = np.zeros(len(words), np.uint64)
+            for lang in set(langs):
+                keys[langs == lang] = _keys(hashes[langs == lang], lang)
+            yield batch.append_column("key", pa.array(keys.view(np.int64)))
+
+    rows = texts.mapInArrow(count, "lang string, word binary, n long")
+    counted = rows.groupBy("lang", F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
+    # only words that stay are named, so that names aren't shuffled
+    return counted.where(F.col("word").isNull() | (F.col("n") >= least)).mapInArrow(
+        name, "lang string, word string, n long, key long")
 
 
 def count_phrases(texts: DataFrame, words: DataFrame, least: int, budget: int = GROUP_SUFFIXES) -> DataFrame:
@@ -104,16 +114,18 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int, budget: int =
     A suffix ends before the first word or pair of words that is rarer than
     that.  Pairs decide the group.  A pair with more suffixes than the budget is
     extended: its suffixes are dealt to several groups by their further words,
-    and the groups' totals for one phrase are added up.
+    and the groups' totals for one phrase are added up.  All other totals are
+    final, so rarer phrases end in their group.
     """
     context = texts.sparkSession.sparkContext
     word_bits = context.broadcast(key_bitmap(words, "key", _bitmap_bits(words)))
     pairs = stage(texts.mapInArrow(_pairs(word_bits), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
                   .where(F.col("n") >= least), "word-pairs")
-    plan = context.broadcast((key_bitmap(pairs, "pair", _bitmap_bits(pairs)), *_group_plan(pairs, budget)))
+    groups, *extended = _group_plan(pairs, budget)
+    plan = context.broadcast((key_bitmap(pairs, "pair", _bitmap_bits(pairs)), groups, *extended))
     row = ", ".join(f"{w} long" for w in WORDS)
     suffixes = texts.mapInArrow(_suffixes(word_bits, plan), f"part long, {row}, n long")
-    totals = suffixes.groupBy("part").applyInArrow(_leaf_totals, f"{row}, n long")
+    totals = suffixes.groupBy("part").applyInArrow(_leaf_totals(least, int(groups[-1])), f"{row}, n long")
     return totals.groupBy(*WORDS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
@@ -189,6 +201,8 @@ def _suffixes(word_bits, plan):
             names = mix(mix(pairs + w3) * _STEP + w4)
             names, first, counts = np.unique(names, return_index=True, return_counts=True)
             places, pairs = places[first], pairs[first].view(np.int64)
+            by_pair = np.argsort(pairs)  # rows that begin alike compress better side by side
+            names, first, counts, places, pairs = (x[by_pair] for x in (names, first, counts, places, pairs))
             part = groups[pairs & (len(groups) - 1)]
             if len(heavy):
                 spot = np.minimum(np.searchsorted(heavy, pairs), len(heavy) - 1)
@@ -201,21 +215,31 @@ def _suffixes(word_bits, plan):
     return run
 
 
-def _leaf_totals(group: pa.Table) -> pa.Table:
-    """Counts of all phrases that a group's suffixes start with."""
-    columns = [group[w].to_numpy() for w in WORDS]
-    order = np.lexsort(columns[::-1])
-    columns, leaves = [c[order] for c in columns], group["n"].to_numpy()[order]
-    new = np.r_[True, np.zeros(len(order) - 1, bool)]
-    out = []
-    for depth, column in enumerate(columns, 1):
-        new[1:] |= column[1:] != column[:-1]  # a node starts where any of its words changes
-        starts = np.flatnonzero(new)
-        if depth > 1:
-            node = [c[starts] if i < depth else np.zeros(len(starts), np.int64) for i, c in enumerate(columns)]
-            real = column[starts] != 0
-            out.append(pa.table([c[real] for c in (*node, np.add.reduceat(leaves, starts))], names=[*WORDS, "n"]))
-    return pa.concat_tables(out)
+def _leaf_totals(least: int, last_whole: int):
+    """Counts of all phrases that a group's suffixes start with, without those known to be rarer than ``least``.
+
+    Groups up to ``last_whole`` have all suffixes of their pairs.  Beyond it only
+    equal suffixes are sure to share a group, so only phrases of full length are counted to the end.
+    """
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        columns = [group[w].to_numpy() for w in WORDS]
+        order = np.lexsort(columns[::-1])
+        columns, leaves = [c[order] for c in columns], group["n"].to_numpy()[order]
+        new = np.r_[True, np.zeros(len(order) - 1, bool)]
+        out = []
+        for depth, column in enumerate(columns, 1):
+            new[1:] |= column[1:] != column[:-1]  # a node starts where any of its words changes
+            if depth > 1:
+                starts = np.flatnonzero(new)
+                totals = np.add.reduceat(leaves, starts)
+                final = depth == len(WORDS) or key[0].as_py() <= last_whole
+                stay = (column[starts] != 0) & (totals >= (least if final else 1))
+                starts, totals = starts[stay], totals[stay]
+                node = [c[starts] if i < depth else np.zeros(len(starts), np.int64) for i, c in enumerate(columns)]
+                out.append(pa.table([*node, totals], names=[*WORDS, "n"]))
+        return pa.concat_tables(out)
+
+    return run
 
 
 def _name(*words: Column | str) -> Column:

@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsmarket.llm.personal_data import (FORMATS, KINDS, find_personal_data, labelled_places, spans_text)
-from newsmarket.llm.phrase_counts import count_phrases, phrase_collocations
+from newsmarket.llm.phrase_counts import _leaf_totals, _word_counts, count_phrases, phrase_collocations
 from newsmarket.llm.spelling_forms import count_words, spelling_forms, text_words
 
 SCHEMA = "doc_id long, text string, lang string, word string, n long, a long, row string, id string, key string"
@@ -63,13 +64,29 @@ def test_phrases_match_plain_counts(spark, rows, top):
 def test_phrases_of_small_groups_match_those_of_one_group(spark, rows):
     """With a tiny budget common pairs are dealt to several groups."""
     texts = table(spark, rows).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    from newsmarket.llm.phrase_counts import _word_counts
-
     words = _word_counts(texts).where("word is not null and n >= 5").cache()
     one, many = (set(map(tuple, count_phrases(texts, words, 5, budget).collect())) for budget in (1_000_000, 20))
     assert one == many and one
 
 
+def test_groups_keep_rare_phrases_only_where_others_may_add_to_them():
+    rows = {"w1": [1, 1, 1, 5], "w2": [2, 2, 2, 6], "w3": [3, 3, 0, 7], "w4": [4, 9, 0, 8], "n": [2, 1, 1, 1]}
+    suffixes = pa.table({name: pa.array(values, pa.int64()) for name, values in rows.items()})
+    whole, shared = (_leaf_totals(2, last_whole=0)((pa.scalar(part),), suffixes).to_pylist() for part in (0, 1))
+    frequent = {(1, 2, 0, 0, 4), (1, 2, 3, 0, 3), (1, 2, 3, 4, 2)}
+    assert {tuple(r.values()) for r in whole} == frequent
+    assert {tuple(r.values()) for r in shared} == frequent | {(5, 6, 0, 0, 1), (5, 6, 7, 0, 1)}
+
+
+def test_rare_words_are_left_out_before_words_are_named(spark):
+    texts = spark.createDataFrame([("en", "a b a."), ("en", "a é é"), ("de", "a"), ("de", None)], "lang string, text string")
+    every = {(r["lang"], r["word"], r["n"]): r["key"] for r in _word_counts(texts).collect()}
+    assert every.keys() == {("en", "a", 3), ("en", "b", 1), ("en", "é", 2), ("en", None, 6), ("de", "a", 1), ("de", None, 1)}
+    assert len(set(every.values())) == 5 and every["en", None, 6] == 0
+    frequent = {(r["lang"], r["word"], r["n"]): r["key"] for r in _word_counts(texts, 2).collect()}
+    assert frequent == {row: key for row, key in every.items() if row[1] is None or row[2] >= 2}
+
+
 def test_no_phrases_in_an_empty_table(spark):
     assert phrase_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
