similar_document_groups, pipeline: compare two documents once, not in both directions

Symptom: shuffle grows faster than the documents: 129 MB for 0.10 GB of them, 997 MB for 0.51 GB (Spark's event log, six cores).
Evidence: on the larger input the first search sent the texts of 40854 pairs to be compared, and many pairs came twice, as (a, b) and (b, a).
Fix: the first search names each pair by its smaller set first, so that repeats go before bit prints and texts are joined.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1073 -> 973 s, shuffle 1.49 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9256 -> 7012 s, shuffle 25.85 -> 25.49 GB, spill 2.64 -> 2.64 GB, read 38.77 -> 38.76 GB, longest task 58 -> 50 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 838 -> 811 s, shuffle 0.42 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -186,15 +186,19 @@ def _may_link(a: str, b: str, percent: int):
 
 
 def _first_partners(lists: DataFrame, percent: int) -> DataFrame:
-    """Each set with the first member of each of its lists, by one of a few orders."""
+    """Each set with the first member of each of its lists, by one of a few orders.
+
+    Two sets are often first in one list each; their pair comes once, with the smaller name as ``a``.
+    """
     salt = F.xxhash64(F.pmod("shingle", F.lit(PIVOTS)))
     rows = lists.select("set_id", F.explode("rare").alias("shingle"))
     firsts = (rows.groupBy("shingle").agg(F.min(F.col("set_id").bitwiseXOR(salt)).alias("first"))
               .select("shingle", F.col("first").bitwiseXOR(salt).alias("partner")))
-    pairs = rows.join(firsts, "shingle").where("set_id <> partner").select("set_id", "partner").distinct()
-    return (pairs.join(lists.drop("rare").alias("x"), "set_id")
-            .join(lists.drop("rare").alias("y"), F.col("partner") == F.col("y.set_id"))
-            .where(_may_link("x", "y", percent)).select(F.col("x.set_id").alias("a"), F.col("partner").alias("b")))
+    pairs = (rows.join(firsts, "shingle").where("set_id <> partner")
+             .select(F.least("set_id", "partner").alias("a"), F.greatest("set_id", "partner").alias("b")).distinct())
+    return (pairs.join(lists.drop("rare").alias("x"), F.col("a") == F.col("x.set_id"))
+            .join(lists.drop("rare").alias("y"), F.col("b") == F.col("y.set_id"))
+            .where(_may_link("x", "y", percent)).select("a", "b"))
 
 
 def _partners_apart(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

@@ -98,6 +98,14 @@ def test_pages_of_a_template_link_only_where_alike_enough(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: group.index(g) for i, g in enumerate(group)}
 
 
+def test_first_partners_meet_once(spark):
+    """Each of two sets comes first in some of the many lists that they share."""
+    prints = [f"0L as bits{i}" for i in range(similar.PRINT_LONGS)]
+    lists = spark.createDataFrame([(-5, 90, [*range(64)]), (8, 90, [*range(64)]), (9, 90, [99])],
+                                  "set_id long, n long, rare array<long>").selectExpr("*", *prints)
+    assert [tuple(r) for r in similar._first_partners(lists, 80).collect()] == [(-5, 8)]
+
+
 def test_prints_are_sent_only_to_lists_that_join_groups(spark, monkeypatch):
     """Set 4 shares shingles 10 and 11 with its own group only, and 12 with set 1."""
     sets = [(1, 9, [12, 13]), (4, 9, [12, 10, 11]), (5, 9, [10, 11]), (6, 9, [-14])]
